@@ -11,11 +11,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fiberlens.plans import changes as ch
 from fiberlens.plans import footprint as fp
+from fiberlens.plans import groups as gr
 from fiberlens.plans import inventory as inv
 from fiberlens.plans import lookups as lk
+from fiberlens.plans import quality as qa
+from fiberlens.plans import reports as rp
 from fiberlens.rules import Rules, as_date
-from fiberlens.sources.tables import Sources
+from fiberlens.sources.tables import FOOTPRINT_SOURCES, Sources
+from fiberlens.workspace import run_folder
 
 DateLike = dt.date | str | None
 
@@ -215,3 +220,223 @@ def daily_fiber_footprint(
         s.company_segments, s.legal_names, s.sales_portfolio, s.product_holdings,
         as_date(as_of), rules,
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reports
+
+
+def prospects_by_district_segment(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Prospect companies and premises per district and segment."""
+    return rp.prospects_by_district_segment(_smb(_src(spark, base), as_of))
+
+
+def free_month_prospects(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Prospects at addresses qualifying for the free month."""
+    s = _src(spark, base)
+    return rp.free_month_prospects(_smb(s, as_of), s.rival_presence, as_date(as_of))
+
+
+def office_fiber_availability(spark: SparkSession, base: str) -> DataFrame:
+    """Per central office availability counts of the newest snapshot."""
+    return rp.office_fiber_availability(_src(spark, base).terminations)
+
+
+def executive_prospect_load(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Prospect companies per account executive."""
+    s = _src(spark, base)
+    return rp.executive_prospect_load(_smb(s, as_of), s.sales_portfolio)
+
+
+def unowned_prospects(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Prospects without a sales portfolio row."""
+    s = _src(spark, base)
+    return rp.unowned_prospects(_smb(s, as_of), s.sales_portfolio)
+
+
+def competitor_share_by_district(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Per district, addresses facing rivals and qualifying for the free month."""
+    s = _src(spark, base)
+    return rp.competitor_share_by_district(inv.network_inventory(s.terminations), s.rival_presence, as_date(as_of))
+
+
+def rollout_age_distribution(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Inventory rows per rollout status and weeks since release."""
+    s = _src(spark, base)
+    return rp.rollout_age_distribution(inv.network_inventory(s.terminations), s.build_projects, as_date(as_of))
+
+
+def holdings_by_segment(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Per target segment, prospects with holdings and summed counts."""
+    s = _src(spark, base)
+    return rp.holdings_by_segment(_smb(s, as_of), s.product_holdings)
+
+
+def fiber_upsell_targets(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Prospects without fiber at premises with a vacant empty termination."""
+    s = _src(spark, base)
+    return rp.fiber_upsell_targets(_smb(s, as_of), s.product_holdings)
+
+
+def top_holders_by_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty holders with most occupied lines carrying valid products."""
+    s = _src(spark, base)
+    return rp.top_holders_by_lines(s.terminations, s.line_products)
+
+
+def company_footprint_summary(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Per prospect company: premises, lines and empty terminations."""
+    return rp.company_footprint_summary(_smb(_src(spark, base), as_of))
+
+
+def footprint_status_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Inventory rows per district and status (empty line means no line)."""
+    return rp.footprint_status_counts(inv.network_inventory(_src(spark, base).terminations))
+
+
+def upcoming_releases(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Projects releasing after the run date with the inventory rows they cover."""
+    s = _src(spark, base)
+    return rp.upcoming_releases(s.build_projects, inv.network_inventory(s.terminations), as_date(as_of))
+
+
+def multi_company_premises(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Premises with at least k registered companies."""
+    return rp.multi_company_premises(_src(spark, base).premises_register, k)
+
+
+def speed_mix_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Service lines per holder segment and download speed."""
+    return rp.speed_mix_by_segment(_src(spark, base).line_products)
+
+
+def approx_lines_by_district(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct occupied lines per district."""
+    return rp.approx_lines_by_district(_src(spark, base).terminations)
+
+
+def approx_free_ports_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate free-port median and 90th percentile per central office."""
+    return rp.approx_free_ports_quantiles(_src(spark, base).terminations)
+
+
+# ---------------------------------------------------------------------------------------
+# Input checks
+
+
+def source_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, NULLs and blanks per source table and column."""
+    s = _src(spark, base)
+    s.check_all()
+    return qa.source_quality_report({name: s[name] for name in FOOTPRINT_SOURCES})
+
+
+def inventory_cast_rejects(
+    spark: SparkSession, base: str, quarantine: str | None = None, as_of: DateLike = None
+) -> DataFrame:
+    """Newest inventory rows whose ids or coordinates do not type. They are written to
+    the run date's partition of the quarantine table (by default a new folder under the
+    session's checkpoint directory) and read back from it."""
+    rejects = qa.inventory_cast_rejects(_src(spark, base).terminations)
+    target = quarantine or run_folder(spark, "inventory-quarantine")
+    path = qa.write_quarantine(rejects, target, as_date(as_of))
+    return spark.read.parquet(path)
+
+
+def invalid_tax_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Malformed or wrongly checked tax ids per source table."""
+    s = _src(spark, base)
+    return qa.invalid_tax_ids({name: s[name] for name in FOOTPRINT_SOURCES})
+
+
+def conflicting_lookup_keys(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Lookup keys with more than one distinct row."""
+    s = _src(spark, base)
+    return qa.conflicting_lookup_keys(
+        s.rival_presence, s.build_projects, s.company_segments, s.legal_names, s.sales_portfolio,
+        s.product_holdings, as_date(as_of),
+    )
+
+
+def late_loaded_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and late rows per inventory snapshot and line-products period."""
+    s = _src(spark, base)
+    return qa.late_loaded_rows(s.terminations, s.line_products)
+
+
+def unmatched_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Occupied lines without a valid newest-period product."""
+    s = _src(spark, base)
+    return qa.unmatched_lines(s.terminations, s.line_products)
+
+
+def orphan_projects(spark: SparkSession, base: str) -> DataFrame:
+    """Inventory project ids without a build project row."""
+    s = _src(spark, base)
+    return qa.orphan_projects(s.terminations, s.build_projects)
+
+
+def holder_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Lines whose holder is not registered at the line's premises."""
+    s = _src(spark, base)
+    return qa.holder_mismatch(inv.network_inventory(s.terminations), s.premises_register, s.line_products)
+
+
+def premises_key_collisions(spark: SparkSession, base: str) -> DataFrame:
+    """Empty-termination premises whose text keys collide."""
+    return qa.premises_key_collisions(_src(spark, base).terminations)
+
+
+def duplicate_line_terminations(spark: SparkSession, base: str) -> DataFrame:
+    """Line ids on more than one newest-snapshot row."""
+    return qa.duplicate_line_terminations(_src(spark, base).terminations)
+
+
+# ---------------------------------------------------------------------------------------
+# Changes between snapshots
+
+
+def snapshot_line_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Lines added or removed between the two latest inventory snapshots."""
+    return ch.snapshot_line_changes(_src(spark, base).terminations)
+
+
+def segment_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Companies whose segments differ between the two latest months."""
+    return ch.segment_changes(_src(spark, base).company_segments)
+
+
+def holdings_period_change(spark: SparkSession, base: str) -> DataFrame:
+    """Change of each product count between the two latest holdings periods."""
+    return ch.holdings_period_change(_src(spark, base).product_holdings)
+
+
+def churned_services(spark: SparkSession, base: str) -> DataFrame:
+    """Lines valid in the previous period but not in the newest."""
+    return ch.churned_services(_src(spark, base).line_products)
+
+
+def rival_presence_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses where rivals appeared or disappeared."""
+    return ch.rival_presence_changes(_src(spark, base).rival_presence)
+
+
+def current_contracts_upsert(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Apply each period's valid product sets to the current contracts table (by
+    default a new table under the session's checkpoint directory) and return it."""
+    target = location or run_folder(spark, "current-contracts")
+    return ch.current_contracts_upsert(spark, _src(spark, base).line_products, target)
+
+
+# ---------------------------------------------------------------------------------------
+# Company groups
+
+
+def company_premises_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Companies grouped through shared registered premises."""
+    return gr.company_premises_clusters(_src(spark, base).premises_register)
+
+
+def corporate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Companies grouped through subsidiary-parent links."""
+    return gr.corporate_groups(_src(spark, base).sales_portfolio)
