@@ -16,6 +16,7 @@ from fiberlens.plans import footprint as fp
 from fiberlens.plans import groups as gr
 from fiberlens.plans import inventory as inv
 from fiberlens.plans import lookups as lk
+from fiberlens.plans import publish as pub
 from fiberlens.plans import quality as qa
 from fiberlens.plans import reports as rp
 from fiberlens.rules import Rules, as_date
@@ -440,3 +441,60 @@ def company_premises_clusters(spark: SparkSession, base: str) -> DataFrame:
 def corporate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Companies grouped through subsidiary-parent links."""
     return gr.corporate_groups(_src(spark, base).sales_portfolio)
+
+
+# ---------------------------------------------------------------------------------------
+# Publishing
+
+
+def write_day_partition(
+    spark: SparkSession, base: str, target: str | None = None, as_of: DateLike = None
+) -> DataFrame:
+    """Write the run date's footprint under ``target`` (by default a new folder under
+    the session's checkpoint directory) as year=/month=/day= Parquet, replacing only
+    that day, and return the rows read back from the day folder."""
+    day = as_date(as_of)
+    location = target or run_folder(spark, "footprint")
+    pub.write_daily_snapshot(daily_fiber_footprint(spark, base, day), location, day)
+    return pub.read_day(spark, location, day)
+
+
+def register_footprint_table(
+    spark: SparkSession,
+    base: str,
+    target: str | None = None,
+    table: str | None = None,
+    as_of: DateLike = None,
+) -> DataFrame:
+    """Store the run date's footprint, drop and recreate the partitioned catalog table
+    over the footprint folders, make every stored day visible, and return the table."""
+    day = as_date(as_of)
+    location = target or run_folder(spark, "footprint")
+    name = table or "footprint_" + location.rstrip("/").rsplit("-", 1)[-1]
+    pub.write_daily_snapshot(daily_fiber_footprint(spark, base, day), location, day)
+    pub.register_external_table(spark, name, fp.FOOTPRINT_SCHEMA, location)
+    pub.recover_partitions(spark, name)
+    return spark.table(name)
+
+
+def publish_footprint_day(
+    spark: SparkSession,
+    base: str,
+    target: str | None = None,
+    table: str | None = None,
+    jdbc_options: dict[str, str] | None = None,
+    jdbc_table: str | None = None,
+    as_of: DateLike = None,
+    truncate_sql: str | None = None,
+) -> DataFrame:
+    """The whole daily run: check the sources, build the footprint once, publish it to
+    the day folder, the catalog table and (when connection options are given) the
+    database table, and report the rows read back from each store."""
+    day = as_date(as_of)
+    location = target or run_folder(spark, "footprint")
+    name = table or "footprint_" + location.rstrip("/").rsplit("-", 1)[-1]
+    footprint = daily_fiber_footprint(spark, base, day)
+    return pub.publish_footprint(
+        spark, footprint, fp.FOOTPRINT_SCHEMA, location, name, jdbc_options, jdbc_table, day,
+        truncate_sql=truncate_sql,
+    )
