@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fiberlens.plans import changes as ch
 from fiberlens.plans import footprint as fp
 from fiberlens.plans import groups as gr
+from fiberlens.plans import imputation as im
 from fiberlens.plans import inventory as inv
 from fiberlens.plans import lookups as lk
 from fiberlens.plans import publish as pub
@@ -498,3 +499,13 @@ def publish_footprint_day(
         spark, footprint, fp.FOOTPRINT_SCHEMA, location, name, jdbc_options, jdbc_table, day,
         truncate_sql=truncate_sql,
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Segment prediction
+
+
+def segment_imputation(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Predicted segment of registered companies with holdings but no run-month segment."""
+    s = _src(spark, base)
+    return im.segment_imputation(s.premises_register, s.company_segments, s.product_holdings, as_date(as_of))

@@ -43,16 +43,17 @@ def newest_values(df: DataFrame, column: str, n: int = 1) -> list:
 
 
 def newest_value(df: DataFrame, column: str):
-    """Greatest value of ``column``; fails on an empty table."""
-    value = df.agg(F.max(column)).first()[0]
-    if value is None:
-        raise SnapshotNotFoundError(f"no {column} value to choose a snapshot from")
-    return value
+    """Greatest value of ``column``; None for a table without values."""
+    return df.agg(F.max(column)).first()[0]
 
 
 def latest_snapshot(df: DataFrame, column: str) -> DataFrame:
-    """Rows of the newest snapshot: ``column`` equal to its greatest value."""
-    return df.where(F.col(column) == F.lit(newest_value(df, column)))
+    """Rows of the newest snapshot: ``column`` equal to its greatest value. A table
+    without snapshots gives no rows."""
+    value = newest_value(df, column)
+    if value is None:
+        return df.where(F.lit(False))
+    return df.where(F.col(column) == F.lit(value))
 
 
 def latest_two_snapshots(df: DataFrame, column: str):
