@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiberlens.functions.keys import lenient_decimal, lenient_int
-from fiberlens.operators.dedup import dedup_by_line, dedup_by_premises
+from fiberlens.functions.keys import lenient_decimal, lenient_int, premises_key
+from fiberlens.operators.dedup import dedup_by_line, dedup_by_premises, first_per_group
 from fiberlens.operators.relational import split_blank_key, union_all
 from fiberlens.plans.oracle import (
     INVENTORY_COLUMNS,
@@ -73,9 +73,32 @@ def empty_termination_survivors(typed: DataFrame, composite_key: bool = False) -
     return dedup_by_premises(empty, SURVIVOR_ORDER, composite_key=composite_key)
 
 
+def inventory_group_key(composite_key: bool = False) -> list:
+    """Group of a termination in the deduplicated inventory: occupied rows group by line
+    id, empty rows by premises (text key, or the id pair with ``composite_key``). The
+    leading flag keeps a line id from ever meeting an equal premises key."""
+    empty = F.col("line_id") == ""
+    premises = (
+        [F.when(empty, F.col("address_id")), F.when(empty, F.col("unit_id"))]
+        if composite_key
+        else [F.when(empty, premises_key("address_id", "unit_id"))]
+    )
+    return [empty, F.when(~empty, F.col("line_id")), *premises]
+
+
 def network_inventory(terminations: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Typed, deduplicated newest inventory: occupied-line survivors plus empty
-    termination survivors. Rows with a NULL line id are dropped."""
+    """Typed, deduplicated newest inventory: one row per occupied line id plus one row
+    per premises among empty terminations. Rows with a NULL line id are dropped.
+
+    Both kinds of survivor come out of a single window over a combined group key, so
+    the snapshot is scanned once and shuffled once."""
+    typed = typed_inventory(terminations).where(F.col("line_id").isNotNull())
+    return first_per_group(typed, inventory_group_key(rules.composite_key), SURVIVOR_ORDER)
+
+
+def network_inventory_by_branches(terminations: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The same rows as ``network_inventory``, built as the union of the two separately
+    deduplicated branches (kept as a cross-check of the single-window plan)."""
     typed = typed_inventory(terminations)
     return union_all(
         line_survivors(typed),
