@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 from collections import Counter
 
+import duckdb
+
+from fiberlens.sources.tables import SOURCE_COLUMNS
+
 
 def _norm(v):
     if isinstance(v, dt.datetime):
@@ -42,3 +47,13 @@ def assert_same_rows(df, con, sql: str, columns: list[str] | None = None) -> Non
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:3]}, extra {list(extra)[:3]}"
     )
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with a view per source table of ``folder``."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in SOURCE_COLUMNS:
+        path = os.path.join(folder, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -9,11 +9,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from fiberlens.sources.tables import SOURCE_COLUMNS
+from compare import duck_for
 
 
 def data_root() -> str:
@@ -49,15 +48,6 @@ def scratch_dir():
     return tempfile.mkdtemp(prefix="fiberlens-run-")
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_COLUMNS:
-        path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def dataset(request):
     """(folder, duckdb connection) for each sample data set the oracle tests use."""
