@@ -1,13 +1,14 @@
 """Choosing which snapshot of a dated source a run reads.
 
 Two layouts are supported. A table with a date column (``snapshot_date``, ``period``,
-``month``) is narrowed with a literal filter once the newest value is known, so the
-filter reaches the Parquet scan as a pushed predicate and, on a table partitioned by
-that column, prunes every other partition. A folder of snapshot directories is narrowed
+``month``) is narrowed by a filter on that column: the newest value is a scalar
+subquery that Spark evaluates when the query runs and pushes into the Parquet scan as
+a runtime filter, so the plan stays lazy and the scan still skips other snapshots.
+The run month is a literal filter; its presence check is a scalar-subquery guard that
+fails the query when the month is absent. A folder of snapshot directories is narrowed
 by listing the directories and reading only the chosen one.
 
-Resolving "newest" is a single-value aggregate over one column; it returns one row to
-the driver, never table data.
+Only single values ever reach the driver, never table data.
 """
 
 from __future__ import annotations
@@ -47,13 +48,15 @@ def newest_value(df: DataFrame, column: str):
     return df.agg(F.max(column)).first()[0]
 
 
+def newest_value_column(df: DataFrame, column: str):
+    """The greatest value of ``column`` as a lazily evaluated scalar subquery."""
+    return df.select(F.max(column)).scalar()
+
+
 def latest_snapshot(df: DataFrame, column: str) -> DataFrame:
     """Rows of the newest snapshot: ``column`` equal to its greatest value. A table
     without snapshots gives no rows."""
-    value = newest_value(df, column)
-    if value is None:
-        return df.where(F.lit(False))
-    return df.where(F.col(column) == F.lit(value))
+    return df.where(F.col(column) == newest_value_column(df, column))
 
 
 def latest_two_snapshots(df: DataFrame, column: str):
@@ -70,15 +73,26 @@ def snapshot_rows(df: DataFrame, column: str, value) -> DataFrame:
 
 
 def run_month_rows(df: DataFrame, column: str, as_of: dt.date, source: str = "source") -> DataFrame:
-    """Rows of the run date's month; fails when that month is absent.
+    """Rows of the run date's month; the query fails when that month is absent.
 
-    The presence check reads at most one row of the pushed-down month filter.
+    The month is a literal filter pushed into the scan. The guard is a scalar
+    subquery counting the month's rows (with the same pushed filter) that raises an
+    error instead of yielding 1 when there are none; it runs once per query.
     """
     month = run_month(as_of)
     rows = df.where(F.col(column) == F.lit(month))
-    if not rows.select(F.lit(1)).limit(1).collect():
+    message = f"{source} has no rows for month {month.isoformat()}"
+    guard = rows.select(
+        F.when(F.count(F.lit(1)) > 0, F.lit(1)).otherwise(F.raise_error(F.lit(message)))
+    ).scalar()
+    return rows.where(guard == F.lit(1))
+
+
+def require_run_month(df: DataFrame, column: str, as_of: dt.date, source: str = "source") -> None:
+    """Fail right away, on the driver, when the run month is absent."""
+    month = run_month(as_of)
+    if not df.where(F.col(column) == F.lit(month)).select(F.lit(1)).limit(1).collect():
         raise SnapshotNotFoundError(f"{source} has no rows for month {month.isoformat()}")
-    return rows
 
 
 # ---------------------------------------------------------------------------------------

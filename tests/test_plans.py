@@ -7,7 +7,6 @@ from __future__ import annotations
 import contextlib
 import io
 import os
-import re
 
 import pytest
 
@@ -44,8 +43,10 @@ def test_footprint_plan_is_native_and_pruned(spark, folder):
 def test_inventory_scanned_once_with_partial_limit(spark, folder):
     df = jobs.network_inventory(spark, folder)
     text = _formatted(df)
-    assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 1
     tree = text.split("\n\n")[0]
+    # One scan in the main plan; the newest snapshot date is a separate scalar subquery.
+    assert tree.count("Scan parquet") == 1
+    assert "Subquery" in text
     # The partial limit sits below the shuffle, so hot groups shrink before the exchange.
     assert tree.index("Exchange") < tree.rindex("WindowGroupLimit")
 

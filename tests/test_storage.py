@@ -14,6 +14,7 @@ from fiberlens.plans import publish as pub
 from fiberlens.plans import quality as qa
 from fiberlens.sources.snapshots import (
     SnapshotNotFoundError,
+    require_run_month,
     run_month_rows,
     scan_latest_nested_snapshot,
     scan_latest_snapshot,
@@ -56,8 +57,12 @@ def test_run_month_folder(spark, scratch_dir):
 
 def test_run_month_rows_fail_when_absent(spark):
     df = table(spark, "company_segments", [dict(tax_id10="0000000001", segment="MICRO", month=dt.date(2024, 5, 1))])
+    rows = run_month_rows(df, "month", dt.date(2024, 6, 15))
+    with pytest.raises(Exception, match="has no rows for month 2024-06-01"):
+        rows.count()
     with pytest.raises(SnapshotNotFoundError):
-        run_month_rows(df, "month", dt.date(2024, 6, 15))
+        require_run_month(df, "month", dt.date(2024, 6, 15))
+    assert run_month_rows(df, "month", dt.date(2024, 5, 31)).count() == 1
 
 
 def test_day_partition_replace_only_that_day(spark, scratch_dir):
