@@ -4,14 +4,16 @@ Minimum-label propagation with pointer jumping: every node starts with its own i
 label; each round a node takes the smallest label among itself and its neighbours,
 and then the label of its label (which halves chain lengths). Rounds repeat until no
 label changes. Each round is a join and a grouped minimum with map-side partial
-aggregation, so a hub node with a huge degree is reduced before the shuffle. Labels
-are checkpointed every round to keep the lineage short and to survive lost executors.
+aggregation, so a hub node with a huge degree is reduced before the shuffle. Each
+round's labels are cached, and every few rounds they are checkpointed to the session's
+checkpoint directory, which bounds the lineage a lost executor has to recompute.
 
 Nothing is collected except the per-round count of changed labels.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(
+    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100, checkpoint_every: int = 3
+) -> DataFrame:
     """Label every node that appears in ``edges`` with the smallest node id of its
     component: returns (node, component). A self-loop (a, a) makes ``a`` a node on its
     own; NULL ends are ignored."""
@@ -34,25 +38,37 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     nodes = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
     nodes = nodes.distinct()
     labels = nodes.withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        # Smallest label among a node and its neighbours.
+    cached = []
+    for round_no in range(1, max_rounds + 1):
+        # Smallest label among a node and its neighbours, keeping the node's old label.
         offered = e.join(labels.withColumnRenamed("node", "src"), on="src").select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")
         )
-        step = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        step = step.checkpoint(eager=True)
-        # Pointer jumping: adopt the label of the current label when smaller.
-        target = step.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
-        hop = step.join(target, on="label", how="left").select(
-            "node", F.least(F.col("label"), F.coalesce("label_of_label", "label")).alias("label")
+        mine = labels.select("node", "label", F.col("label").alias("old"))
+        step = mine.unionByName(offered).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("old").alias("old")
         )
-        hop = hop.checkpoint(eager=True)
-        changed = hop.alias("n").join(labels.alias("o"), "node").where(
-            F.col("n.label") != F.col("o.label")
-        ).limit(1).count()
-        labels = hop
+        # Pointer jumping: adopt the (previous) label of the new label when smaller.
+        jump = labels.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
+        hop = step.join(jump, on="label", how="left").select(
+            "node", F.least(F.col("label"), F.coalesce("label_of_label", "label")).alias("label"), "old"
+        )
+        hop = hop.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(hop)
+        if round_no % checkpoint_every == 0:
+            hop = hop.checkpoint(eager=True)
+            for frame in cached:
+                frame.unpersist()
+            cached = []
+        # Counting every partition also fills the cache for the next round.
+        changed = hop.where(F.col("label") != F.col("old")).count()
+        labels = hop.select("node", "label")
         if changed == 0:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    if cached:
+        labels = labels.checkpoint(eager=True)
+        for frame in cached:
+            frame.unpersist()
     return labels.select("node", F.col("label").alias("component"))
