@@ -14,9 +14,11 @@ from fiberlens.functions.keys import (
 from fiberlens.functions.status import (
     collect_rendered_set,
     commercial_flag,
+    default_flags,
     fiber_status,
     free_month_flag,
     render_set,
+    stamp_run_date,
     weeks_since_release,
 )
 
@@ -24,6 +26,7 @@ __all__ = [
     "COORDINATE_TYPE",
     "collect_rendered_set",
     "commercial_flag",
+    "default_flags",
     "fiber_status",
     "format_tax_id",
     "free_month_flag",
@@ -32,6 +35,7 @@ __all__ = [
     "pad_tax_id",
     "premises_key",
     "render_set",
+    "stamp_run_date",
     "tax_id_check_char",
     "tax_id_problem",
     "trim_key",

@@ -70,6 +70,16 @@ def commercial_flag(
     return F.when(_col(registered).isNotNull() | is_business, F.lit(1)).otherwise(F.lit(0))
 
 
+def default_flags(*flags: str) -> dict[str, Column]:
+    """Unknown (NULL) rival flags read as absent (0), as int: ``{name: expression}``."""
+    return {c: F.coalesce(F.col(c), F.lit(0)).cast("int") for c in flags}
+
+
+def stamp_run_date(as_of: dt.date) -> Column:
+    """The run date as a date literal, one value for every row of a run."""
+    return F.lit(as_of).cast("date")
+
+
 def render_set(values: Column | str) -> Column:
     """Render an array as '[a, b]' with its elements sorted ascending by code point;
     an empty array renders as '[]' and a NULL array stays NULL."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiberlens.functions.keys import pad_tax_id
-from fiberlens.functions.status import render_set
+from fiberlens.functions.status import default_flags, render_set
 from fiberlens.operators.relational import filter_valid
 from fiberlens.plans.oracle import sql_pad, sql_set
 from fiberlens.rules import HOLDING_COUNTS, RIVAL_FLAGS
@@ -89,7 +89,7 @@ def rival_presence_changes(rival_presence: DataFrame) -> DataFrame:
     """Addresses with exactly one rival row in each of the two latest months, and how
     many rivals appeared (gained) or disappeared (lost) between them."""
     rows, newest, previous = _two(rival_presence, "month")
-    flags = {c: F.coalesce(F.col(c), F.lit(0)) for c in RIVAL_FLAGS}
+    flags = default_flags(*RIVAL_FLAGS)
     rows = rows.select("address_id", "month", *[v.alias(k) for k, v in flags.items()]).distinct()
     is_new = F.col("month") == F.lit(newest)
     aggs = [

@@ -26,6 +26,7 @@ from fiberlens.functions.status import (
     commercial_flag,
     fiber_status,
     free_month_flag,
+    stamp_run_date,
     weeks_since_release,
 )
 from fiberlens.operators.joins import (
@@ -248,7 +249,7 @@ def fiber_footprint(
         "fiber_status": fiber_status("line_id", "free_ports", rules.blank_is_vacant),
         "free_month": free_month_flag(*rules.free_month_rivals),
         "is_commercial": commercial_flag(_REGISTERED, "holder_segment", rules.business_holder_segments),
-        "run_date": F.lit(as_of),
+        "run_date": stamp_run_date(as_of),
     }
     rows = rows.withColumns(derived).where(F.col("is_commercial") == 1)
     typed = [F.col(name).cast(data_type).alias(name) for name, data_type in FOOTPRINT_SCHEMA]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiberlens.functions.keys import format_tax_id, lenient_int, pad_tax_id
-from fiberlens.functions.status import fiber_status, free_month_flag, weeks_since_release
+from fiberlens.functions.status import default_flags, fiber_status, free_month_flag, weeks_since_release
 from fiberlens.operators.relational import collect_sets, filter_target_segments, filter_valid
 from fiberlens.plans.oracle import (
     CONTRACTED_SERVICES_CTE,
@@ -100,7 +100,7 @@ def run_month_rivals(rival_presence: DataFrame, as_of: dt.date) -> DataFrame:
 def competitor_coverage(rival_presence: DataFrame, as_of: dt.date) -> DataFrame:
     """Distinct run-month rival rows with unknown (NULL) rival flags read as absent."""
     rows = run_month_rivals(rival_presence, as_of)
-    flags = [F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in RIVAL_FLAGS]
+    flags = [expr.alias(name) for name, expr in default_flags(*RIVAL_FLAGS).items()]
     return rows.select(
         F.col("address_id").cast("bigint").alias("address_id"), *flags,
         F.col("has_competitor").cast("int").alias("has_competitor"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fiberlens.functions.keys import lenient_decimal, lenient_int, pad_tax_id, premises_key, tax_id_problem
+from fiberlens.functions.status import default_flags
 from fiberlens.operators.relational import filter_valid
 from fiberlens.plans.inventory import latest_inventory_snapshot
 from fiberlens.plans.lookups import latest_period_lines, run_month_rivals, run_month_segments
@@ -136,7 +137,7 @@ def conflicting_lookup_keys(
     segments = run_month_segments(company_segments, as_of)
     holdings = latest_snapshot(product_holdings, "period").drop("period")
     rivals = run_month_rivals(rival_presence, as_of).drop("month")
-    rivals = rivals.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in RIVAL_FLAGS})
+    rivals = rivals.withColumns(default_flags(*RIVAL_FLAGS))
     parts = [
         _conflicts(segments, "segments", F.col("tax_id10"), [F.col(c) for c in segments.columns]),
         _conflicts(legal_names, "names", F.col("tax_id10"), [F.col(c) for c in legal_names.columns]),

@@ -144,3 +144,26 @@ def test_contracts_upsert_idempotent(spark, scratch_dir):
     # A version folder without a commit marker (a stopped write) is ignored.
     os.makedirs(os.path.join(scratch_dir, "version=99999999"))
     assert sorted(tuple(r) for r in contracts.read().collect()) == expected
+
+
+def test_orc_sources_read_like_parquet(spark, scratch_dir):
+    from fiberlens.sources.tables import Sources, scan_orc
+    from fiberlens.plans.lookups import registered_premises
+
+    register = table(spark, "premises_register", [
+        dict(address_id=" 10 ", unit_id="1", tax_id="1"), dict(address_id="10", unit_id="01", tax_id="2"),
+    ])
+    register.write.orc(f"{scratch_dir}/premises_register.orc")
+    assert scan_orc(spark, f"{scratch_dir}/premises_register.orc").count() == 2
+    orc = Sources(spark, scratch_dir, fmt="orc")
+    assert [tuple(r) for r in registered_premises(orc.premises_register).collect()] == [(10, 1)]
+
+
+def test_missing_column_fails_the_read(spark, scratch_dir):
+    from fiberlens.sources.tables import MissingColumnsError, Sources
+
+    table(spark, "legal_names", [dict(tax_id10="0000000001")]).drop("legal_name").write.parquet(
+        f"{scratch_dir}/legal_names.parquet"
+    )
+    with pytest.raises(MissingColumnsError, match="legal_name"):
+        Sources(spark, scratch_dir).legal_names
