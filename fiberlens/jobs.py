@@ -423,6 +423,19 @@ def rival_presence_changes(spark: SparkSession, base: str) -> DataFrame:
     return ch.rival_presence_changes(_src(spark, base).rival_presence)
 
 
+def prospect_changes(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Prospect premises added to or removed from the footprint between the two latest
+    inventory snapshots."""
+    s = _src(spark, base)
+    return ch.prospect_changes(s.terminations, s.premises_register, s.company_segments, as_date(as_of))
+
+
+def sellable_vacancy_by_district(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Vacant capacity at released projects per district."""
+    s = _src(spark, base)
+    return rp.sellable_vacancy_by_district(inv.network_inventory(s.terminations), s.build_projects, as_date(as_of))
+
+
 def current_contracts_upsert(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Apply each period's valid product sets to the current contracts table (by
     default a new table under the session's checkpoint directory) and return it."""

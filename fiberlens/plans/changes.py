@@ -13,8 +13,19 @@ from pyspark.sql import functions as F
 from fiberlens.functions.keys import pad_tax_id
 from fiberlens.functions.status import default_flags, render_set
 from fiberlens.operators.relational import filter_valid
-from fiberlens.plans.oracle import sql_pad, sql_set
-from fiberlens.rules import HOLDING_COUNTS, RIVAL_FLAGS
+from fiberlens.operators.dedup import first_per_group
+from fiberlens.operators.joins import join_premises_companies
+from fiberlens.plans.footprint import target_companies_at_premises
+from fiberlens.plans.inventory import SURVIVOR_ORDER, inventory_group_key, type_inventory
+from fiberlens.plans.oracle import (
+    PREMISES_COMPANIES_CTE,
+    RUN_MONTH,
+    TARGET_SEGMENTS_SQL,
+    network_inventory_cte,
+    sql_pad,
+    sql_set,
+)
+from fiberlens.rules import HOLDING_COUNTS, RIVAL_FLAGS, Rules
 from fiberlens.sources.snapshots import latest_two_snapshots
 
 
@@ -111,6 +122,36 @@ def rival_presence_changes(rival_presence: DataFrame) -> DataFrame:
     return out.where(F.col("gained") + F.col("lost") > 0)
 
 
+def prospect_changes(
+    terminations: DataFrame,
+    premises_register: DataFrame,
+    company_segments: DataFrame,
+    as_of,
+    rules: Rules = Rules(),
+) -> DataFrame:
+    """Prospect (company, segment, premises) pairs that entered ('added') or left
+    ('removed') the footprint between the previous and the newest inventory snapshot,
+    judged with the run month's segments.
+
+    Both snapshots are deduplicated in one window keyed by snapshot, joined once to the
+    targeted companies, and settled per pair in one aggregation."""
+    rows, newest, previous = _two(terminations, "snapshot_date")
+    typed = type_inventory(rows, keep=("snapshot_date",)).where(F.col("line_id").isNotNull())
+    survivors = first_per_group(
+        typed, [F.col("snapshot_date"), *inventory_group_key(rules.composite_key)], SURVIVOR_ORDER
+    )
+    companies = target_companies_at_premises(premises_register, company_segments, as_of, rules)
+    prospects = join_premises_companies(survivors, companies, how="inner")
+    is_new = F.col("snapshot_date") == F.lit(newest)
+    per_pair = prospects.groupBy("tax_id10", "segment", "address_id", "unit_id").agg(
+        F.max(F.when(is_new, 1).otherwise(0)).alias("in_new"),
+        F.max(F.when(is_new, 0).otherwise(1)).alias("in_previous"),
+    )
+    change = F.when(F.col("in_previous") == 0, "added").when(F.col("in_new") == 0, "removed")
+    out = per_pair.select("tax_id10", "segment", "address_id", "unit_id", change.alias("change"))
+    return out.where(F.col("change").isNotNull())
+
+
 # ---------------------------------------------------------------------------------------
 # Current contracts table
 
@@ -277,3 +318,25 @@ SELECT last.service_id, last.last_period, {sql_set('v.product_family')} AS contr
 FROM last JOIN v ON v.service_id = last.service_id AND v.period = last.last_period
 GROUP BY last.service_id, last.last_period
 """
+
+_NEWEST_TWO = """
+d2 AS (SELECT DISTINCT snapshot_date FROM terminations ORDER BY 1 DESC LIMIT 2),
+n2 AS (SELECT max(snapshot_date) AS newest, min(snapshot_date) AS previous FROM d2)"""
+
+PROSPECT_CHANGES_SQL = f"""
+WITH {_NEWEST_TWO},
+{network_inventory_cte("(SELECT newest FROM n2)", "inv_new", "_new")},
+{network_inventory_cte("(SELECT previous FROM n2)", "inv_old", "_old")},
+{PREMISES_COMPANIES_CTE},
+seg AS (SELECT tax_id10, segment FROM company_segments
+        WHERE month = {RUN_MONTH} AND segment IN {TARGET_SEGMENTS_SQL}),
+p_new AS (SELECT DISTINCT pc.tax_id10, seg.segment, i.address_id, i.unit_id FROM inv_new i
+          JOIN pc ON pc.address_id = i.address_id AND pc.unit_id = i.unit_id
+          JOIN seg ON seg.tax_id10 = pc.tax_id10),
+p_old AS (SELECT DISTINCT pc.tax_id10, seg.segment, i.address_id, i.unit_id FROM inv_old i
+          JOIN pc ON pc.address_id = i.address_id AND pc.unit_id = i.unit_id
+          JOIN seg ON seg.tax_id10 = pc.tax_id10)
+SELECT *, 'added' AS change FROM (SELECT * FROM p_new EXCEPT SELECT * FROM p_old)
+UNION ALL
+SELECT *, 'removed' FROM (SELECT * FROM p_old EXCEPT SELECT * FROM p_new)
+"""

@@ -41,10 +41,12 @@ def latest_inventory_snapshot(terminations: DataFrame) -> DataFrame:
     return latest_snapshot(terminations, "snapshot_date")
 
 
-def type_inventory(rows: DataFrame) -> DataFrame:
+def type_inventory(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 13 inventory columns with ids as int and coordinates as decimal(24,20);
-    values that cannot be typed become NULL. No row is dropped."""
+    values that cannot be typed become NULL. No row is dropped. ``keep`` names extra
+    columns carried in front unchanged."""
     return rows.select(
+        *keep,
         "street", "street_number", "complement", "apartment", "line_id",
         lenient_int("project_id").alias("project_id"),
         lenient_decimal("latitude").alias("latitude"),

@@ -60,7 +60,10 @@ INVENTORY_COLUMNS = (
     "district, central_office, address_id, unit_id, free_ports"
 )
 
-TYPED_NEWEST_TERMINATIONS = f"""
+
+def typed_terminations_sql(snapshot_sql: str) -> str:
+    """Typed inventory rows of one snapshot."""
+    return f"""
 SELECT street, street_number, complement, apartment, line_id,
        {sql_int('project_id')} AS project_id,
        {sql_decimal('latitude')} AS latitude,
@@ -70,28 +73,37 @@ SELECT street, street_number, complement, apartment, line_id,
        {sql_int('unit_id')} AS unit_id,
        free_ports
 FROM terminations
-WHERE snapshot_date = {NEWEST_TERMINATIONS}
+WHERE snapshot_date = {snapshot_sql}
 """
 
-# The deduplicated inventory as a reusable common table expression named ``inv``.
-NETWORK_INVENTORY_CTE = f"""
-typed AS ({TYPED_NEWEST_TERMINATIONS}),
-by_line AS (
+
+def network_inventory_cte(snapshot_sql: str, name: str = "inv", suffix: str = "") -> str:
+    """Common table expressions ending in ``name``: the deduplicated inventory of one
+    snapshot (helper tables carry ``suffix``)."""
+    return f"""
+typed{suffix} AS ({typed_terminations_sql(snapshot_sql)}),
+by_line{suffix} AS (
   SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY {INVENTORY_ORDER_NULLS_LAST}) AS rn
-  FROM typed WHERE length(line_id) <> 0
+  FROM typed{suffix} WHERE length(line_id) <> 0
 ),
-by_premises AS (
+by_premises{suffix} AS (
   SELECT *, row_number() OVER (
     PARTITION BY CAST(address_id AS VARCHAR) || CAST(unit_id AS VARCHAR)
     ORDER BY {INVENTORY_ORDER_NULLS_LAST}) AS rn
-  FROM typed WHERE line_id = ''
+  FROM typed{suffix} WHERE line_id = ''
 ),
-inv AS (
-  SELECT {INVENTORY_COLUMNS} FROM by_line WHERE rn = 1
+{name} AS (
+  SELECT {INVENTORY_COLUMNS} FROM by_line{suffix} WHERE rn = 1
   UNION ALL
-  SELECT {INVENTORY_COLUMNS} FROM by_premises WHERE rn = 1
+  SELECT {INVENTORY_COLUMNS} FROM by_premises{suffix} WHERE rn = 1
 )"""
 
+
+TYPED_NEWEST_TERMINATIONS = typed_terminations_sql(NEWEST_TERMINATIONS)
+
+# The deduplicated newest inventory as a reusable common table expression named ``inv``.
+NETWORK_INVENTORY_CTE = network_inventory_cte(NEWEST_TERMINATIONS)
+
 PREMISES_COMPANIES_CTE = f"""
 pc AS (
   SELECT DISTINCT {sql_pad('tax_id')} AS tax_id10,

@@ -364,6 +364,22 @@ GROUP BY holder_segment, download_speed
 """
 
 
+def sellable_vacancy_by_district(inventory: DataFrame, build_projects: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per district: empty terminations of the deduplicated inventory with free ports
+    whose build project is released by the run date (status 'LIBERADO' in any case,
+    release date unknown or not after the run date), and their summed free ports."""
+    status = F.upper(F.trim(F.col("rollout_status")))
+    released = rollout_projects(build_projects).where(
+        (status == "LIBERADO") & F.coalesce(F.col("release_date") <= F.lit(as_of), F.lit(True))
+    ).select("project_id")
+    vacant = inventory.where((F.col("line_id") == "") & (F.col("free_ports") > 0))
+    ready = vacant.join(released, on="project_id", how="left_semi")
+    return ready.groupBy("district").agg(
+        F.count(F.lit(1)).alias("n_terminations"),
+        F.sum("free_ports").cast("bigint").alias("free_ports"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Approximate summaries: fixed-size sketches per group, merged across partitions, so the
 # memory per group does not grow with the number of rows or distinct values.
@@ -388,3 +404,14 @@ def approx_free_ports_quantiles(terminations: DataFrame, accuracy: int = 10000)
     return rows.groupBy("central_office").agg(q.alias("__q")).select(
         "central_office", F.col("__q")[0].cast("int").alias("p50"), F.col("__q")[1].cast("int").alias("p90")
     )
+
+SELLABLE_VACANCY_BY_DISTRICT_SQL = f"""
+WITH {NETWORK_INVENTORY_CTE}
+SELECT district, count(*) AS n_terminations, CAST(sum(free_ports) AS BIGINT) AS free_ports
+FROM inv
+WHERE line_id = '' AND free_ports > 0
+  AND project_id IN (SELECT project_id FROM build_projects
+                     WHERE upper(trim(rollout_status)) = 'LIBERADO'
+                       AND coalesce(release_date <= DATE '2024-06-15', true))
+GROUP BY district
+"""
