@@ -246,7 +246,7 @@ def current_contracts_upsert(spark: SparkSession, line_products: DataFrame, loca
     return state.select("service_id", "last_period", "contracted_products")
 
 
-# Reference SQL (DuckDB) for the queries of this module.
+# Expected-result SQL (DuckDB) for the queries of this module.
 
 SNAPSHOT_LINE_CHANGES_SQL = """
 WITH d AS (SELECT DISTINCT snapshot_date FROM terminations ORDER BY 1 DESC LIMIT 2),

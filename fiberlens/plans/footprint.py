@@ -256,7 +256,7 @@ def fiber_footprint(
     return rows.select(*typed).distinct()
 
 
-# Reference SQL (DuckDB) for the queries of this module.
+# Expected-result SQL (DuckDB) for the queries of this module.
 
 SMB_PREMISES_SQL = f"""
 WITH {SMB_PREMISES_CTE}
@@ -339,8 +339,8 @@ SELECT inv.* FROM inv
 WHERE EXISTS (SELECT 1 FROM reg WHERE reg.address_id = inv.address_id AND reg.unit_id = inv.unit_id)
 """
 
-# Written in the original job's join order, including the separate register check, so
-# that it also confirms the register check is implied by the company join.
+# Written as a chain of joins from the inventory, including a separate register check,
+# so that it also confirms the register check is implied by the company join.
 DAILY_FIBER_FOOTPRINT_SQL = f"""
 WITH {NETWORK_INVENTORY_CTE},
 {PREMISES_COMPANIES_CTE},

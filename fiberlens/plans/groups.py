@@ -48,7 +48,7 @@ def corporate_groups(sales_portfolio: DataFrame) -> DataFrame:
     return _with_sizes(connected_components(links.distinct()), "group_id", "group_size")
 
 
-# Reference SQL (DuckDB) for the queries of this module: the same components by
+# Expected-result SQL (DuckDB) for the queries of this module: the same components by
 # recursive reachability over the undirected links.
 
 COMPANY_PREMISES_CLUSTERS_SQL = f"""

@@ -108,7 +108,7 @@ def network_inventory_by_branches(terminations: DataFrame, rules: Rules = Rules(
     )
 
 
-# Reference SQL (DuckDB) for the queries of this module.
+# Expected-result SQL (DuckDB) for the queries of this module.
 
 LATEST_INVENTORY_SNAPSHOT_SQL = f"""
 SELECT * FROM terminations WHERE snapshot_date = {NEWEST_TERMINATIONS}

@@ -186,7 +186,7 @@ def termination_fiber_status(terminations: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the queries of this module.
+# Expected-result SQL (DuckDB) for the queries of this module.
 
 REGISTERED_PREMISES_SQL = f"""
 SELECT DISTINCT {sql_int('address_id')} AS address_id, {sql_int('unit_id')} AS unit_id

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments for the reference queries that check the Spark plans.
+"""DuckDB SQL fragments for the expected-result queries that check the Spark plans.
 
 Each query module states what a dataset contains as plain SQL over the raw source
 tables (registered as views under their own names), built from these fragments. The

@@ -241,7 +241,7 @@ def duplicate_line_terminations(terminations: DataFrame) -> DataFrame:
     return counts.where(F.col("n_rows") > 1)
 
 
-# Reference SQL (DuckDB) for the queries of this module.
+# Expected-result SQL (DuckDB) for the queries of this module.
 
 _NON_TEXT = {
     "terminations": {"snapshot_date", "free_ports", "loaded_at"},

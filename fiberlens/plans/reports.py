@@ -210,7 +210,7 @@ def speed_mix_by_segment(line_products: DataFrame) -> DataFrame:
     return rows.groupBy("holder_segment", "download_speed").agg(F.countDistinct("service_id").alias("n_lines"))
 
 
-# Reference SQL (DuckDB) for the queries of this module.
+# Expected-result SQL (DuckDB) for the queries of this module.
 
 PROSPECTS_BY_DISTRICT_SEGMENT_SQL = f"""
 WITH {SMB_PREMISES_CTE}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 
 from pyspark.sql import functions as F
 
@@ -176,3 +177,20 @@ def test_projection_casts_and_keys(spark):
     assert sorted(tuple(r) for r in group_keys(keys, ["x", "y"], keep_count=True).collect()) == [(1, None, 2), (2, 3, 1)]
     assert group_keys(keys, ["x", "y"]).count() == 2
     assert distinct_rows(keys).count() == 2
+
+
+def test_scale_settings_bounds(spark):
+    from fiberlens import session
+
+    small = session.scale_settings(10 * session.MB)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = session.scale_settings(100 * 1024**4)
+    assert big["spark.sql.shuffle.partitions"] == "50000"
+    mid = session.scale_settings(1024**4, partition_bytes=128 * session.MB)
+    assert mid["spark.sql.shuffle.partitions"] == "8192" and mid["spark.sql.files.maxPartitionBytes"] == "128m"
+    # The test session set its shuffle partitions explicitly, so they are kept.
+    applied = session.apply_settings(spark, small)
+    assert "spark.sql.shuffle.partitions" not in applied
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert session.input_bytes(spark, [f"{folder}/terminations.parquet"]) > 0
