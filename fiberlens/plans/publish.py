@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fiberlens.plans.footprint import DAILY_FIBER_FOOTPRINT_SQL
 from fiberlens.sources.jdbc import refresh_jdbc, scan_jdbc
 
 PARTITION_COLUMNS = ("year", "month", "day")
@@ -99,3 +100,20 @@ def publish_footprint(
         counts.append(("database", scan_jdbc(spark, jdbc_options, jdbc_table).count()))
     rows = [(store, as_of, int(n)) for store, n in counts]
     return spark.createDataFrame(rows, "store string, run_date date, row_count bigint")
+
+
+# Expected-result SQL (DuckDB) for the publication queries at the default run date:
+# each store reads back exactly the distinct footprint rows of the day.
+
+WRITE_DAY_PARTITION_SQL = DAILY_FIBER_FOOTPRINT_SQL
+
+REGISTER_FOOTPRINT_TABLE_SQL = f"""
+SELECT *, '2024' AS year, '06' AS month, '15' AS day FROM ({DAILY_FIBER_FOOTPRINT_SQL})
+"""
+
+PUBLISH_FOOTPRINT_DAY_SQL = f"""
+WITH f AS ({DAILY_FIBER_FOOTPRINT_SQL})
+SELECT 'files' AS store, DATE '2024-06-15' AS run_date, count(*) AS row_count FROM f
+UNION ALL
+SELECT 'catalog', DATE '2024-06-15', count(*) FROM f
+"""
