@@ -13,6 +13,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Empty terminations all carry the line id '', about a third of the inventory.
+EMPTY_LINE_ID = ""
+HOT_KEY_BUCKETS = 256
 
 
 def enrich(df: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -21,6 +26,32 @@ def enrich(df: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str =
     return df.join(lookup, on=keys, how=how)
 
 
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    hot_values: Sequence,
+    how: str = "left",
+    buckets: int = HOT_KEY_BUCKETS,
+) -> DataFrame:
+    """Equi-join on ``on`` when a few known key values carry a large share of the left
+    rows.
+
+    A left row with a hot key gets a salt from a hash of its whole content (so a retried
+    task recomputes the same salt), other rows salt 0; right rows with a hot key are
+    repeated once per salt, others once with salt 0. Joining on (key, salt) gives exactly
+    the rows of the plain join while spreading a hot key over ``buckets`` partitions.
+    Only right rows with hot keys are repeated, so the extra data is bounded by
+    ``buckets`` times those rows."""
+    hot = list(hot_values)
+    is_hot_left = F.col(on).isin(*hot)
+    salt = F.when(is_hot_left, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets)))
+    salted_left = left.withColumn("__salt", F.coalesce(salt, F.lit(0)).cast("int"))
+    salts = F.when(F.col(on).isin(*hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = right.withColumn("__salt", F.explode(salts))
+    return salted_left.join(salted_right, on=[on, "__salt"], how=how).drop("__salt")
+
+
 def join_registered_premises(inventory: DataFrame, premises: DataFrame) -> DataFrame:
     """Inventory rows at premises where a company is registered; adds no column and
     never repeats a row."""
@@ -30,9 +61,11 @@ def join_registered_premises(inventory: DataFrame, premises: DataFrame) -> DataF
 
 def join_subscriptions(df: DataFrame, services: DataFrame) -> DataFrame:
     """Contract columns where ``line_id`` equals ``service_id``; one row per holder and
-    holder segment of the line, one NULL row when the line has no contract."""
+    holder segment of the line, one NULL row when the line has no contract. The empty
+    line id shared by all empty terminations is salted so it does not land on a single
+    task."""
     lookup = services.withColumnRenamed("service_id", "line_id")
-    return enrich(df, lookup, "line_id")
+    return salted_join(df, lookup, "line_id", hot_values=[EMPTY_LINE_ID])
 
 
 def join_competitors(df: DataFrame, coverage: DataFrame) -> DataFrame:

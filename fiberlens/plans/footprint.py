@@ -11,7 +11,10 @@ Plan shape, chosen for large inputs:
   targeted segment is registered, so no separate semi-join is needed.
 * Only then are the line, address and project lookups added, to the already reduced
   rows.
-* The footprint keeps exact copies out with one final distinct over its 48 columns.
+* Exact copies are removed from each lookup before it is joined (conflicting rows are
+  kept). Inventory survivors are unique and every output column comes from one of the
+  joined rows, so the joined rows are already distinct: no distinct over the wide
+  48-column result, and no shuffle of it, is needed.
 """
 
 from __future__ import annotations
@@ -230,18 +233,20 @@ def fiber_footprint(
     """The daily footprint: one row per surviving inventory row and targeted company
     at its premises, with contracts, rivals, rollout, holdings and sales owners.
 
-    Conflicting lookup rows multiply the result; exact copies are removed at the end.
+    Conflicting lookup rows multiply the result; exact copies never appear, because
+    each lookup is reduced to distinct rows before it is joined.
     """
-    companies = target_companies_at_premises(premises_register, company_segments, as_of, rules)
+    segments = filter_target_segments(run_month_segments(company_segments, as_of), rules.target_segments)
+    companies = join_segment(premises_companies(premises_register), segments.distinct(), how="inner")
     companies = companies.withColumn(_REGISTERED, F.lit(1))
     companies = join_legal_name(companies, company_names(legal_names))
-    companies = join_sales_portfolio(companies, sales_owners(sales_portfolio))
-    companies = join_holdings(companies, holdings_by_company(product_holdings))
+    companies = join_sales_portfolio(companies, sales_owners(sales_portfolio).distinct())
+    companies = join_holdings(companies, holdings_by_company(product_holdings).distinct())
 
     rows = join_premises_companies(network_inventory(terminations, rules), companies, how="inner")
     rows = join_subscriptions(rows, contracted_services(line_products))
     rows = join_competitors(rows, competitor_coverage(rival_presence, as_of))
-    rows = join_rollout(rows, rollout_projects(build_projects))
+    rows = join_rollout(rows, rollout_projects(build_projects).distinct())
 
     derived = {
         "tax_id_display": format_tax_id("tax_id10"),
@@ -253,7 +258,7 @@ def fiber_footprint(
     }
     rows = rows.withColumns(derived).where(F.col("is_commercial") == 1)
     typed = [F.col(name).cast(data_type).alias(name) for name, data_type in FOOTPRINT_SCHEMA]
-    return rows.select(*typed).distinct()
+    return rows.select(*typed)
 
 
 # Expected-result SQL (DuckDB) for the queries of this module.

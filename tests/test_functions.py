@@ -194,3 +194,19 @@ def test_scale_settings_bounds(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert session.input_bytes(spark, [f"{folder}/terminations.parquet"]) > 0
+
+
+def test_salted_join_equals_plain_join(spark):
+    from fiberlens.operators.joins import salted_join
+
+    # Made-up keys: '' is hot on the left and also present once on the right.
+    left = spark.createDataFrame(
+        [("", i) for i in range(200)] + [("a", 1), ("b", 2), (None, 3)], "k string, v int"
+    )
+    right = spark.createDataFrame([("", "x"), ("", "y"), ("a", "z"), ("c", "w")], "k string, r string")
+    for how in ("left", "inner"):
+        plain = left.join(right, "k", how)
+        salted = salted_join(left, right, "k", hot_values=[""], how=how, buckets=8)
+        assert sorted(map(tuple, salted.select(*plain.columns).collect()), key=str) == sorted(
+            map(tuple, plain.collect()), key=str
+        )

@@ -124,3 +124,13 @@ def test_duplicates_and_order_do_not_change_the_footprint(sources):
     again = _run(doubled)
     assert set(again) == set(base)
     assert all(again[k].asDict() == base[k].asDict() for k in base)
+    count = fiber_footprint(as_of=AS_OF, **sources).count()
+    assert fiber_footprint(as_of=AS_OF, **doubled).count() == count == len(base)
+
+
+def test_footprint_rows_are_distinct_without_a_final_distinct(spark, dataset):
+    from fiberlens import jobs
+
+    folder, _ = dataset
+    df = jobs.daily_fiber_footprint(spark, folder)
+    assert df.count() == df.distinct().count() > 0
