@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DateType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -68,7 +69,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class ChangelogTable:
-    """Per-batch folders of updated groups; the latest batch wins per key."""
+    """Per-batch folders of updated groups; the latest batch wins per key.
+
+    ``compact`` folds every batch up to the newest into one snapshot kept in a hidden
+    ``_compacted/upto=N`` folder; readers then take that snapshot plus only the batch
+    folders after N (pruned by partition), so reads stay bounded however long the
+    stream has run. A batch at or before N replayed after a restart is already part of
+    the snapshot and is ignored."""
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
         self.spark = spark
@@ -78,11 +85,46 @@ class ChangelogTable:
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         updates.write.mode("overwrite").parquet(f"{self.location}/batch_id={batch_id}")
 
+    def _committed_children(self, folder: str, prefix: str) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    found.append(int(name[len(prefix):]))
+        return sorted(found)
+
+    def _log(self, schema: StructType) -> DataFrame | None:
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        compactions = self._committed_children(f"{self.location}/_compacted", "upto=")
+        upto = compactions[-1] if compactions else None
+        parts = []
+        if self._committed_children(self.location, "batch_id="):
+            with_batch = StructType(schema.fields + [StructField("batch_id", LongType())])
+            log = self.spark.read.schema(with_batch).parquet(self.location)
+            if upto is not None:
+                log = log.where(F.col("batch_id") > F.lit(upto))
+            parts.append(log.select(*self.keys, *values, F.col("batch_id").cast("long")))
+        if upto is not None:
+            base = self.spark.read.schema(schema).parquet(f"{self.location}/_compacted/upto={upto}")
+            parts.append(base.select(*self.keys, *values, F.lit(upto).cast("long").alias("batch_id")))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def current(self, schema: StructType) -> DataFrame:
         """The latest value of every key (an empty frame before the first batch)."""
-        if not path_exists(self.spark, self.location):
+        log = self._log(schema)
+        if log is None:
             return self.spark.createDataFrame([], schema)
-        log = self.spark.read.parquet(self.location)
         values = [c for c in schema.fieldNames() if c not in self.keys]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("__v")
@@ -91,6 +133,16 @@ class ChangelogTable:
             *schema.fieldNames()
         )
 
+    def compact(self, schema: StructType) -> int | None:
+        """Write the current state as the snapshot up to the newest committed batch;
+        returns that batch id (None when there is nothing to compact)."""
+        batches = self._committed_children(self.location, "batch_id=")
+        if not batches:
+            return None
+        upto = batches[-1]
+        self.current(schema).write.mode("overwrite").parquet(f"{self.location}/_compacted/upto={upto}")
+        return upto
+
 
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for a query started with an available-now trigger and surface its error."""

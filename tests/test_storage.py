@@ -167,3 +167,21 @@ def test_missing_column_fails_the_read(spark, scratch_dir):
     )
     with pytest.raises(MissingColumnsError, match="legal_name"):
         Sources(spark, scratch_dir).legal_names
+
+
+def test_changelog_latest_batch_wins_and_compacts(spark, scratch_dir):
+    from fiberlens.streaming.landing import ChangelogTable
+
+    schema = "k string, n bigint"
+    log = ChangelogTable(spark, scratch_dir, ["k"])
+    out_schema = spark.createDataFrame([], schema).schema
+    assert log.current(out_schema).count() == 0
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    log.write_batch(spark.createDataFrame([("a", 2)], schema), 1)  # a replayed batch
+    assert sorted(map(tuple, log.current(out_schema).collect())) == [("a", 2), ("b", 1)]
+    assert log.compact(out_schema) == 1
+    log.write_batch(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    assert sorted(map(tuple, log.current(out_schema).collect())) == [("a", 2), ("b", 5), ("c", 1)]
+    log.write_batch(spark.createDataFrame([("a", 9)], schema), 0)  # an old batch replayed after compaction
+    assert sorted(map(tuple, log.current(out_schema).collect())) == [("a", 2), ("b", 5), ("c", 1)]
