@@ -1,8 +1,8 @@
 """Command line: run the daily publication, or any job, on a Spark session.
 
-    spark-submit -m fiberlens publish --base /data/sources --target /data/footprint \\
+    spark-submit --py-files fiberlens.zip fiberlens/__main__.py publish --base /data/sources --target /data/footprint \\
         --table analytics.fiber_footprint --as-of 2024-06-15
-    spark-submit -m fiberlens run office_fiber_availability --base /data/sources \\
+    spark-submit --py-files fiberlens.zip fiberlens/__main__.py run office_fiber_availability --base /data/sources \\
         --out /data/reports/office_fiber_availability
     python -m fiberlens list
 
