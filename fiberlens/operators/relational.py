@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fiberlens.functions.keys import COORDINATE_TYPE, lenient_decimal, lenient_int
+from fiberlens.functions.keys import lenient_decimal, lenient_int
 from fiberlens.functions.status import collect_rendered_set
 
 
@@ -25,7 +25,7 @@ def cast_lenient(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
         if data_type == "int":
             out[name] = lenient_int(name)
         elif data_type.startswith("decimal"):
-            out[name] = lenient_decimal(name, data_type or COORDINATE_TYPE)
+            out[name] = lenient_decimal(name, data_type)
         else:
             out[name] = F.col(name).try_cast(data_type)
     return df.withColumns(out)
