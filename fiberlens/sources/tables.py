@@ -108,17 +108,34 @@ def read_source(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
 
 
 class Sources:
-    """The footprint's sources under one folder, read lazily and at most once each."""
+    """The footprint's sources, read lazily and at most once each.
 
-    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet"):
+    By default source ``name`` is ``<base>/<name>.<fmt>``. ``formats`` gives a format per
+    source (for example ORC for the inventory and Parquet for the rest) and ``paths`` a
+    location per source, so warehouse layouts with one folder per table fit as they are.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        fmt: str = "parquet",
+        formats: dict[str, str] | None = None,
+        paths: dict[str, str] | None = None,
+    ):
         self.spark = spark
         self.base = base
         self.fmt = fmt
+        self.formats = dict(formats or {})
+        self.paths = dict(paths or {})
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_source(self.spark, self.base, name, self.fmt)
+            fmt = self.formats.get(name, self.fmt)
+            path = self.paths.get(name) or source_path(self.base, name, fmt)
+            df = self.spark.read.format(fmt).load(path)
+            self._frames[name] = require_columns(df, name)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -185,3 +185,15 @@ def test_changelog_latest_batch_wins_and_compacts(spark, scratch_dir):
     assert sorted(map(tuple, log.current(out_schema).collect())) == [("a", 2), ("b", 5), ("c", 1)]
     log.write_batch(spark.createDataFrame([("a", 9)], schema), 0)  # an old batch replayed after compaction
     assert sorted(map(tuple, log.current(out_schema).collect())) == [("a", 2), ("b", 5), ("c", 1)]
+
+
+def test_sources_with_mixed_formats_and_paths(spark, scratch_dir):
+    from fiberlens.sources.tables import Sources
+
+    names = table(spark, "legal_names", [dict(tax_id10="0000000001", legal_name="A")])
+    names.write.orc(f"{scratch_dir}/warehouse/names_folder")
+    segs = table(spark, "company_segments", [dict(tax_id10="0000000001", segment="MICRO", month=dt.date(2024, 6, 1))])
+    segs.write.parquet(f"{scratch_dir}/company_segments.parquet")
+    s = Sources(spark, scratch_dir, formats={"legal_names": "orc"},
+                paths={"legal_names": f"{scratch_dir}/warehouse/names_folder"})
+    assert s.legal_names.count() == 1 and s.company_segments.count() == 1
