@@ -7,6 +7,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -59,3 +60,16 @@ def test_single_window_equals_two_branches(spark, dataset, composite):
     one = inv.network_inventory(terminations, rules)
     two = inv.network_inventory_by_branches(terminations, rules)
     assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+
+
+def test_newest_snapshot_prunes_partitions(spark, folder, scratch_dir):
+    from fiberlens.sources.snapshots import latest_snapshot
+
+    spark.read.parquet(f"{folder}/terminations.parquet").write.partitionBy("snapshot_date").parquet(
+        f"{scratch_dir}/terminations"
+    )
+    rows = latest_snapshot(spark.read.parquet(f"{scratch_dir}/terminations"), "snapshot_date")
+    text = _formatted(rows)
+    assert re.search(r"PartitionFilters: \[.*snapshot_date.* = Subquery", text)
+    newest = spark.read.parquet(f"{folder}/terminations.parquet").agg({"snapshot_date": "max"}).first()[0]
+    assert rows.where(rows.snapshot_date != newest).count() == 0 and rows.count() > 0
