@@ -119,6 +119,11 @@ def target_companies_at_premises(
     return join_segment(premises_companies(premises_register), segments, how="inner")
 
 
+def _prospect_join(terminations, premises_register, company_segments, as_of, rules):
+    companies = target_companies_at_premises(premises_register, company_segments, as_of, rules)
+    return join_premises_companies(network_inventory(terminations, rules), companies, how="inner")
+
+
 def smb_premises(
     terminations: DataFrame,
     premises_register: DataFrame,
@@ -128,9 +133,7 @@ def smb_premises(
 ) -> DataFrame:
     """Targeted companies registered at premises of the deduplicated inventory, with
     their segment, display tax id and the inventory row's line, street and district."""
-    companies = target_companies_at_premises(premises_register, company_segments, as_of, rules)
-    inv = network_inventory(terminations, rules)
-    rows = join_premises_companies(inv, companies, how="inner")
+    rows = _prospect_join(terminations, premises_register, company_segments, as_of, rules)
     return rows.select(
         "tax_id10",
         format_tax_id("tax_id10").alias("tax_id_display"),
@@ -146,9 +149,7 @@ def smb_rows(
     rules: Rules = Rules(),
 ) -> DataFrame:
     """Distinct prospect rows: smb_premises plus the inventory row's free ports."""
-    companies = target_companies_at_premises(premises_register, company_segments, as_of, rules)
-    inv = network_inventory(terminations, rules)
-    rows = join_premises_companies(inv, companies, how="inner")
+    rows = _prospect_join(terminations, premises_register, company_segments, as_of, rules)
     return rows.select(
         "tax_id10", "segment", "address_id", "unit_id", "line_id", "street", "district", "free_ports"
     ).distinct()
