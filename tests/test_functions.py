@@ -210,3 +210,23 @@ def test_salted_join_equals_plain_join(spark):
         assert sorted(map(tuple, salted.select(*plain.columns).collect()), key=str) == sorted(
             map(tuple, plain.collect()), key=str
         )
+
+
+def test_lookup_joins_multiply_conflicts_and_skip_null_keys(spark):
+    from fiberlens.operators.joins import join_legal_name, join_registered_premises, join_rollout
+
+    # Made-up ids and names.
+    left = spark.createDataFrame([("0000000001",), ("0000000002",), (None,)], "tax_id10 string")
+    names = spark.createDataFrame(
+        [("0000000001", "ALFA"), ("0000000001", "ALFA EN LIQUIDACIÓN"), (None, "NOBODY")],
+        "tax_id10 string, legal_name string",
+    )
+    got = sorted(map(tuple, join_legal_name(left, names).collect()), key=str)
+    assert got == sorted([("0000000001", "ALFA"), ("0000000001", "ALFA EN LIQUIDACIÓN"),
+                          ("0000000002", None), (None, None)], key=str)
+    inv = spark.createDataFrame([(1, 7, 10), (2, None, 11), (2, 8, None)], "address_id int, unit_id int, project_id int")
+    reg = spark.createDataFrame([(1, 7), (1, 7), (2, None)], "address_id int, unit_id int")
+    kept = join_registered_premises(inv, reg)
+    assert kept.columns == inv.columns and [tuple(r) for r in kept.collect()] == [(1, 7, 10)]
+    projects = spark.createDataFrame([(10, "LIBERADO"), (10, "DETENIDO")], "project_id bigint, rollout_status string")
+    assert join_rollout(inv, projects).where("project_id = 10").count() == 2
