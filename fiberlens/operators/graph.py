@@ -4,7 +4,8 @@ Minimum-label propagation with pointer jumping: every node starts with its own i
 label; each round a node takes the smallest label among itself and its neighbours,
 and then the label of its label (which halves chain lengths). Rounds repeat until no
 label changes. Each round is a join and a grouped minimum with map-side partial
-aggregation, so a hub node with a huge degree is reduced before the shuffle. Each
+aggregation, so a hub node with a huge degree is reduced before the shuffle. The edges
+are hash-partitioned by source and cached once, so rounds shuffle only labels. Each
 round's labels are cached, and every few rounds they are checkpointed to the session's
 checkpoint directory, which bounds the lineage a lost executor has to recompute.
 
@@ -34,7 +35,11 @@ def connected_components(
     checkpoint_root(edges.sparkSession)
     pairs = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
     pairs = pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    e = _both_directions(pairs).checkpoint(eager=True)
+    # The edge list is partitioned by source once and cached (it is one step from the
+    # input, so a lost block is cheap to recompute): every round's join then shuffles
+    # only the labels, never the edges.
+    e = _both_directions(pairs).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    e.count()
     nodes = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
     nodes = nodes.distinct()
     labels = nodes.withColumn("label", F.col("node")).checkpoint(eager=True)
@@ -71,4 +76,5 @@ def connected_components(
         labels = labels.checkpoint(eager=True)
         for frame in cached:
             frame.unpersist()
+    e.unpersist()
     return labels.select("node", F.col("label").alias("component"))
