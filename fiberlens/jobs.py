@@ -436,6 +436,12 @@ def sellable_vacancy_by_district(spark: SparkSession, base: str, as_of: DateLike
     return rp.sellable_vacancy_by_district(inv.network_inventory(s.terminations), s.build_projects, as_date(as_of))
 
 
+def rival_entry_by_district(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Inventory addresses per district where each rival appeared in the run month."""
+    s = _src(spark, base)
+    return ch.rival_entry_by_district(inv.network_inventory(s.terminations), s.rival_presence, as_date(as_of))
+
+
 def current_contracts_upsert(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """Apply each period's valid product sets to the current contracts table (by
     default a new table under the session's checkpoint directory) and return it."""

@@ -25,7 +25,7 @@ from fiberlens.plans.oracle import (
     sql_pad,
     sql_set,
 )
-from fiberlens.rules import HOLDING_COUNTS, RIVAL_FLAGS, Rules
+from fiberlens.rules import HOLDING_COUNTS, RIVAL_FLAGS, Rules, previous_month, run_month
 from fiberlens.sources.snapshots import latest_two_snapshots
 
 
@@ -152,6 +152,32 @@ def prospect_changes(
     return out.where(F.col("change").isNotNull())
 
 
+def rival_entry_by_district(inventory: DataFrame, rival_presence: DataFrame, as_of) -> DataFrame:
+    """Per inventory district and rival flag: addresses of the deduplicated inventory
+    where that rival is present in the run month (some row with the flag non-zero,
+    NULL read as 0) and was not present in the month before (no such row).
+
+    Both months are read in one scan and settled per address in one aggregation; the
+    per-address result is unpivoted to (address, rival) before it meets the inventory's
+    (district, address) pairs."""
+    current = run_month(as_of)
+    previous = previous_month(current)
+    rows = rival_presence.where(F.col("month").isin(current, previous))
+    flags = default_flags(*RIVAL_FLAGS)
+    is_cur = F.col("month") == F.lit(current)
+    per_address = rows.groupBy("address_id").agg(
+        *[F.max(F.when(is_cur & (flags[c] != 0), 1).otherwise(0)).alias(f"__cur_{c}") for c in RIVAL_FLAGS],
+        *[F.max(F.when(~is_cur & (flags[c] != 0), 1).otherwise(0)).alias(f"__prev_{c}") for c in RIVAL_FLAGS],
+    )
+    entries = F.array(*[
+        F.when((F.col(f"__cur_{c}") == 1) & (F.col(f"__prev_{c}") == 0), F.lit(c)) for c in RIVAL_FLAGS
+    ])
+    entered = per_address.select("address_id", F.explode(entries).alias("rival")).where(F.col("rival").isNotNull())
+    addresses = inventory.where(F.col("address_id").isNotNull()).select("district", "address_id").distinct()
+    rows = addresses.join(entered, on="address_id", how="inner")
+    return rows.groupBy("district", "rival").agg(F.countDistinct("address_id").alias("n_addresses"))
+
+
 # ---------------------------------------------------------------------------------------
 # Current contracts table
 
@@ -340,3 +366,20 @@ SELECT *, 'added' AS change FROM (SELECT * FROM p_new EXCEPT SELECT * FROM p_old
 UNION ALL
 SELECT *, 'removed' FROM (SELECT * FROM p_old EXCEPT SELECT * FROM p_new)
 """
+
+_ENTRY_PARTS = "\nUNION ALL\n".join(
+    f"""SELECT district, '{c}' AS rival, count(DISTINCT a.address_id) AS n_addresses
+FROM addr a
+WHERE a.address_id IN (SELECT address_id FROM rp WHERE month = DATE '2024-06-01' AND coalesce({c}, 0) <> 0)
+  AND a.address_id NOT IN (SELECT address_id FROM rp WHERE month = DATE '2024-05-01' AND coalesce({c}, 0) <> 0)
+GROUP BY district"""
+    for c in RIVAL_FLAGS
+)
+
+RIVAL_ENTRY_BY_DISTRICT_SQL = f"""
+WITH {network_inventory_cte("(SELECT max(snapshot_date) FROM terminations)")},
+rp AS (SELECT * FROM rival_presence),
+addr AS (SELECT DISTINCT district, address_id FROM inv WHERE address_id IS NOT NULL),
+parts AS ({_ENTRY_PARTS})
+SELECT * FROM parts WHERE n_addresses > 0
+"""

@@ -63,6 +63,11 @@ def run_month(as_of: dt.date) -> dt.date:
     return as_of.replace(day=1)
 
 
+def previous_month(first_of_month: dt.date) -> dt.date:
+    """First day of the month before the given month."""
+    return (first_of_month.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+
+
 def as_date(value: dt.date | str | None) -> dt.date:
     """Accept a date or ISO text; ``None`` means the default run date."""
     if value is None:
