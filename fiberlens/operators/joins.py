@@ -30,9 +30,10 @@ def salted_join(
     left: DataFrame,
     right: DataFrame,
     on: str,
-    hot_values: Sequence,
+    hot_values: Sequence = (),
     how: str = "left",
     buckets: int = HOT_KEY_BUCKETS,
+    salt_nulls: bool = True,
 ) -> DataFrame:
     """Equi-join on ``on`` when a few known key values carry a large share of the left
     rows.
@@ -42,12 +43,17 @@ def salted_join(
     repeated once per salt, others once with salt 0. Joining on (key, salt) gives exactly
     the rows of the plain join while spreading a hot key over ``buckets`` partitions.
     Only right rows with hot keys are repeated, so the extra data is bounded by
-    ``buckets`` times those rows."""
+    ``buckets`` times those rows. With ``salt_nulls`` left rows with a NULL key are
+    spread the same way; they never match, so no right row is repeated for them (in a
+    plain left join they would all meet in one task)."""
     hot = list(hot_values)
-    is_hot_left = F.col(on).isin(*hot)
+    is_hot_left = F.col(on).isin(*hot) if hot else F.lit(False)
+    if salt_nulls:
+        is_hot_left = is_hot_left | F.col(on).isNull()
     salt = F.when(is_hot_left, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets)))
     salted_left = left.withColumn("__salt", F.coalesce(salt, F.lit(0)).cast("int"))
-    salts = F.when(F.col(on).isin(*hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    is_hot_right = F.col(on).isin(*hot) if hot else F.lit(False)
+    salts = F.when(is_hot_right, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_right = right.withColumn("__salt", F.explode(salts))
     return salted_left.join(salted_right, on=[on, "__salt"], how=how).drop("__salt")
 
@@ -69,13 +75,15 @@ def join_subscriptions(df: DataFrame, services: DataFrame) -> DataFrame:
 
 
 def join_competitors(df: DataFrame, coverage: DataFrame) -> DataFrame:
-    """Rival flags by address alone, so all units of an address share them."""
-    return enrich(df, coverage, "address_id")
+    """Rival flags by address alone, so all units of an address share them. Rows
+    without an address id are spread instead of meeting in one task."""
+    return salted_join(df, coverage, "address_id")
 
 
 def join_rollout(df: DataFrame, projects: DataFrame) -> DataFrame:
-    """Build status and release date by project id."""
-    return enrich(df, projects, "project_id")
+    """Build status and release date by project id. Rows whose project id did not type
+    are spread instead of meeting in one task."""
+    return salted_join(df, projects, "project_id")
 
 
 def join_premises_companies(df: DataFrame, bridge: DataFrame, how: str = "left") -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fiberlens.functions.keys import lenient_int, pad_tax_id
 from fiberlens.functions.status import fiber_status, weeks_since_release
+from fiberlens.operators.joins import join_rollout
 from fiberlens.operators.relational import filter_valid
 from fiberlens.plans.inventory import latest_inventory_snapshot
 from fiberlens.plans.lookups import (
@@ -115,7 +116,7 @@ def competitor_share_by_district(inventory: DataFrame, rival_presence: DataFrame
 
 def rollout_age_distribution(inventory: DataFrame, build_projects: DataFrame, as_of: dt.date) -> DataFrame:
     """Inventory rows per rollout status and whole weeks since release."""
-    rows = inventory.select("project_id").join(rollout_projects(build_projects), on="project_id", how="left")
+    rows = join_rollout(inventory.select("project_id"), rollout_projects(build_projects))
     rows = rows.withColumn("weeks_since_release", weeks_since_release("release_date", as_of))
     return rows.groupBy("rollout_status", "weeks_since_release").agg(F.count(F.lit(1)).alias("n_rows"))
 

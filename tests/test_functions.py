@@ -204,9 +204,9 @@ def test_salted_join_equals_plain_join(spark):
         [("", i) for i in range(200)] + [("a", 1), ("b", 2), (None, 3)], "k string, v int"
     )
     right = spark.createDataFrame([("", "x"), ("", "y"), ("a", "z"), ("c", "w")], "k string, r string")
-    for how in ("left", "inner"):
+    for how, hot in (("left", [""]), ("inner", [""]), ("left", [])):
         plain = left.join(right, "k", how)
-        salted = salted_join(left, right, "k", hot_values=[""], how=how, buckets=8)
+        salted = salted_join(left, right, "k", hot_values=hot, how=how, buckets=8)
         assert sorted(map(tuple, salted.select(*plain.columns).collect()), key=str) == sorted(
             map(tuple, plain.collect()), key=str
         )
