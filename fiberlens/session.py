@@ -34,15 +34,19 @@ def scale_settings(
     min_partitions: int = 200,
     max_partitions: int = 50_000,
 ) -> dict[str, str]:
-    """Adaptive execution with coalescing and skew splitting, file splits and advisory
-    shuffle partitions of ``partition_bytes``, and an initial shuffle partition count of
-    one per ``partition_bytes`` of input, within the given bounds."""
+    """Adaptive execution with coalescing and skew splitting (a join partition four times
+    the target is split), file splits and advisory shuffle partitions of
+    ``partition_bytes``, and an initial shuffle partition count of one per
+    ``partition_bytes`` of input, within the given bounds."""
     partitions = min(max(math.ceil(total_bytes / partition_bytes), min_partitions), max_partitions)
     size = f"{max(partition_bytes // MB, 1)}m"
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # A join partition four times the target size (and the median) is split.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{max(4 * partition_bytes // MB, 1)}m",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
         "spark.sql.files.maxPartitionBytes": size,
         "spark.sql.shuffle.partitions": str(partitions),

@@ -188,6 +188,7 @@ def test_scale_settings_bounds(spark):
     assert big["spark.sql.shuffle.partitions"] == "50000"
     mid = session.scale_settings(1024**4, partition_bytes=128 * session.MB)
     assert mid["spark.sql.shuffle.partitions"] == "8192" and mid["spark.sql.files.maxPartitionBytes"] == "128m"
+    assert mid["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] == "512m"
     # The test session set its shuffle partitions explicitly, so they are kept.
     applied = session.apply_settings(spark, small)
     assert "spark.sql.shuffle.partitions" not in applied
