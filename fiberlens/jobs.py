@@ -528,3 +528,9 @@ def segment_imputation(spark: SparkSession, base: str, as_of: DateLike = None) -
     """Predicted segment of registered companies with holdings but no run-month segment."""
     s = _src(spark, base)
     return im.segment_imputation(s.premises_register, s.company_segments, s.product_holdings, as_date(as_of))
+
+
+def segment_model_quality(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Held-out accuracy of the segment model against the most-frequent-label baseline."""
+    s = _src(spark, base)
+    return im.holdout_evaluation(s.product_holdings, s.company_segments, as_date(as_of))

@@ -65,23 +65,33 @@ def predict_segments(labels: list[str], model: PipelineModel, rows: DataFrame) -
     return names.transform(model.transform(rows))
 
 
-def holdout_accuracy(
+def holdout_evaluation(
     product_holdings: DataFrame, company_segments: DataFrame, as_of: dt.date, seed: int = 17
-) -> tuple[float, float]:
-    """(model accuracy, most-frequent-label accuracy) on a random 20% of labelled
-    companies held out from training on the other 80%."""
+) -> DataFrame:
+    """One row: labelled companies used for training and testing, the model's accuracy on
+    a random 20% held out from training on the other 80%, and the accuracy of always
+    predicting the most frequent training label. Only aggregates reach the driver."""
     data = labelled_companies(company_segments, as_of).join(company_features(product_holdings), "tax_id10")
     train, test = data.randomSplit([0.8, 0.2], seed=seed)
     labels, model = fit_segment_model(train, seed)
-    scored = predict_segments(labels, model, test)
-    stats = scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("predicted_segment") == F.col("segment"), 1)).alias("hits"),
-    ).first()
     majority = train.groupBy("segment").count().orderBy(F.desc("count"), "segment").first()["segment"]
-    base_hits = test.where(F.col("segment") == majority).count()
-    n = max(stats["n"], 1)
-    return stats["hits"] / n, base_hits / n
+    scored = predict_segments(labels, model, test)
+    n_test = F.count(F.lit(1))
+    return scored.agg(
+        F.lit(train.count()).cast("bigint").alias("n_train"),
+        n_test.cast("bigint").alias("n_test"),
+        (F.count(F.when(F.col("predicted_segment") == F.col("segment"), 1)) / n_test).alias("accuracy"),
+        (F.count(F.when(F.col("segment") == F.lit(majority), 1)) / n_test).alias("baseline_accuracy"),
+        F.lit(majority).alias("majority_label"),
+    )
+
+
+def holdout_accuracy(
+    product_holdings: DataFrame, company_segments: DataFrame, as_of: dt.date, seed: int = 17
+) -> tuple[float, float]:
+    """(model accuracy, most-frequent-label accuracy) on the held-out 20%."""
+    row = holdout_evaluation(product_holdings, company_segments, as_of, seed).first()
+    return row["accuracy"], row["baseline_accuracy"]
 
 
 def segment_imputation(

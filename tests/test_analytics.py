@@ -92,6 +92,10 @@ def test_segment_model_beats_majority_label(spark):
     s = Sources(spark, folder)
     accuracy, baseline = im.holdout_accuracy(s.product_holdings, s.company_segments, dt.date(2024, 6, 15))
     assert accuracy >= baseline
+    report = jobs.segment_model_quality(spark, folder).collect()
+    # An 80/20 split: the training part is several times the held-out part.
+    assert len(report) == 1 and report[0]["n_train"] > 2 * report[0]["n_test"] > 0
+    assert report[0]["accuracy"] >= report[0]["baseline_accuracy"]
 
 
 def test_segment_imputation_targets(spark, dataset):
