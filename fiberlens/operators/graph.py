@@ -4,9 +4,10 @@ Minimum-label propagation with pointer jumping: every node starts with its own i
 label; each round a node takes the smallest label among itself and its neighbours,
 and then the label of its label (which halves chain lengths). Rounds repeat until no
 label changes. Each round is a join and a grouped minimum with map-side partial
-aggregation, so a hub node with a huge degree is reduced before the shuffle. The edges
-are hash-partitioned by source and cached once, so rounds shuffle only labels. Each
-round's labels are cached, and every few rounds they are checkpointed to the session's
+aggregation. The edges are partitioned once and cached, so rounds shuffle only labels.
+A hub's edges are spread over several partitions, and its label is repeated once for
+each, so no partition holds more than a fixed number of one node's edges. Each round's
+labels are cached, and every few rounds they are checkpointed to the session's
 checkpoint directory, which bounds the lineage a lost executor has to recompute.
 
 Nothing is collected except the per-round count of changed labels.
@@ -14,6 +15,8 @@ Nothing is collected except the per-round count of changed labels.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +24,28 @@ from pyspark.sql import functions as F
 from fiberlens.workspace import checkpoint_root
 
 
+#: Most edges of one node that are kept together.
+HUB_EDGES = 10_000
+
+
 def _both_directions(edges: DataFrame) -> DataFrame:
     e = edges.where(F.col("src") != F.col("dst"))
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
+def _spread(edges: DataFrame, hub_edges: int) -> tuple[DataFrame, DataFrame]:
+    """``edges`` with a column part, and (node, parts) of the nodes whose edges are dealt
+    over more than one part."""
+    degree = edges.groupBy("src").agg(F.count("*").alias("n")).where(F.col("n") > hub_edges)
+    hubs = degree.select("src", F.ceil(F.col("n") / hub_edges).cast("int").alias("parts"))
+    dealt = edges.join(hubs, "src", "left").select(
+        "src", "dst", F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
+    )
+    return dealt, hubs.withColumnRenamed("src", "node")
+
+
 def connected_components(
-    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100, checkpoint_every: int = 3
+    edges: DataFrame, src: str = "src", dst: str = "dst", checkpoint_every: int = 3, hub_edges: int = HUB_EDGES
 ) -> DataFrame:
     """Label every node that appears in ``edges`` with the smallest node id of its
     component: returns (node, component). A self-loop (a, a) makes ``a`` a node on its
@@ -35,28 +53,36 @@ def connected_components(
     checkpoint_root(edges.sparkSession)
     pairs = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
     pairs = pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    # The edge list is partitioned by source once and cached (it is one step from the
-    # input, so a lost block is cheap to recompute): every round's join then shuffles
-    # only the labels, never the edges.
-    e = _both_directions(pairs).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    both = _both_directions(pairs).persist(StorageLevel.MEMORY_AND_DISK)
+    e, hubs = _spread(both, hub_edges)
+    # Partitioned once and cached (a short way from the input, so a lost block is cheap to
+    # recompute): every round's join then shuffles only the labels, never the edges.
+    e = e.repartition("src", "part").persist(StorageLevel.MEMORY_AND_DISK)
     e.count()
     nodes = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
-    nodes = nodes.distinct()
-    labels = nodes.withColumn("label", F.col("node")).checkpoint(eager=True)
+    labels = nodes.distinct().join(hubs, "node", "left").select(
+        "node", F.col("node").alias("label"), F.coalesce("parts", F.lit(1)).alias("parts")
+    )
+    labels = labels.checkpoint(eager=True)
+    both.unpersist()
     cached = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         # Smallest label among a node and its neighbours, keeping the node's old label.
-        offered = e.join(labels.withColumnRenamed("node", "src"), on="src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")
+        told = labels.select(
+            F.col("node").alias("src"), "label", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        )
+        offered = e.join(told, on=["src", "part"]).select(
+            F.col("dst").alias("node"), "label",
+            F.lit(None).cast(labels.schema["label"].dataType).alias("old"), F.lit(None).cast("int").alias("parts"),
         )
-        mine = labels.select("node", "label", F.col("label").alias("old"))
+        mine = labels.select("node", "label", F.col("label").alias("old"), "parts")
         step = mine.unionByName(offered).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("old").alias("old")
+            F.min("label").alias("label"), F.max("old").alias("old"), F.max("parts").alias("parts")
         )
         # Pointer jumping: adopt the (previous) label of the new label when smaller.
         jump = labels.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
         hop = step.join(jump, on="label", how="left").select(
-            "node", F.least(F.col("label"), F.coalesce("label_of_label", "label")).alias("label"), "old"
+            "node", F.least(F.col("label"), F.coalesce("label_of_label", "label")).alias("label"), "old", "parts"
         )
         hop = hop.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(hop)
@@ -67,11 +93,9 @@ def connected_components(
             cached = []
         # Counting every partition also fills the cache for the next round.
         changed = hop.where(F.col("label") != F.col("old")).count()
-        labels = hop.select("node", "label")
+        labels = hop.select("node", "label", "parts")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     if cached:
         labels = labels.checkpoint(eager=True)
         for frame in cached:
