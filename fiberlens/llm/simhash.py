@@ -65,7 +65,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
         from xxhash import xxh64_intdigest
 
         out = [np.zeros(0, np.int64)]
-        for _, part in textscan.slices(texts):
+        for _, part in textscan.slices(texts, 1 << 20):
             shingles, n = _shingles(part, shingle_words)
             hashes = np.fromiter((xxh64_intdigest(s, 42) for s in shingles), "<u8", len(shingles))
             prints = np.zeros(len(n), np.uint64)
