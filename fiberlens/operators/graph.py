@@ -4,20 +4,16 @@ Minimum-label propagation with pointer jumping: every node starts with its own i
 label; each round a node takes the smallest label among itself and its neighbours,
 and then the label of its label (which halves chain lengths). Rounds repeat until no
 label changes. Each round is a join and a grouped minimum with map-side partial
-aggregation. The edges are partitioned once and cached, so rounds shuffle only labels.
-A hub's edges are spread over several partitions, and its label is repeated once for
-each, so no partition holds more than a fixed number of one node's edges. Each round's
-labels are cached, and every few rounds they are checkpointed to the session's
-checkpoint directory, which bounds the lineage a lost executor has to recompute.
+aggregation. A hub's edges are spread over several partitions, and its label is repeated
+once for each, so no partition holds more than a fixed number of one node's edges. The
+edges and each round's labels are checkpointed to the session's checkpoint directory,
+so plans stay short and a lost executor costs no earlier round.
 
 Nothing is collected except the per-round count of changed labels.
 """
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +41,7 @@ def _spread(edges: DataFrame, hub_edges: int) -> tuple[DataFrame, DataFrame]:
 
 
 def connected_components(
-    edges: DataFrame, src: str = "src", dst: str = "dst", checkpoint_every: int = 3, hub_edges: int = HUB_EDGES
+    edges: DataFrame, src: str = "src", dst: str = "dst", hub_edges: int = HUB_EDGES
 ) -> DataFrame:
     """Label every node that appears in ``edges`` with the smallest node id of its
     component: returns (node, component). A self-loop (a, a) makes ``a`` a node on its
@@ -53,20 +49,15 @@ def connected_components(
     checkpoint_root(edges.sparkSession)
     pairs = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
     pairs = pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    both = _both_directions(pairs).persist(StorageLevel.MEMORY_AND_DISK)
-    e, hubs = _spread(both, hub_edges)
-    # Partitioned once and cached (a short way from the input, so a lost block is cheap to
-    # recompute): every round's join then shuffles only the labels, never the edges.
-    e = e.repartition("src", "part").persist(StorageLevel.MEMORY_AND_DISK)
-    e.count()
+    pairs = pairs.checkpoint()
+    e, hubs = _spread(_both_directions(pairs).checkpoint(), hub_edges)
+    e = e.repartition("src", "part").checkpoint()
     nodes = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
     labels = nodes.distinct().join(hubs, "node", "left").select(
         "node", F.col("node").alias("label"), F.coalesce("parts", F.lit(1)).alias("parts")
     )
-    labels = labels.checkpoint(eager=True)
-    both.unpersist()
-    cached = []
-    for round_no in itertools.count(1):
+    labels, changed = labels.checkpoint(), 1
+    while changed:
         # Smallest label among a node and its neighbours, keeping the node's old label.
         told = labels.select(
             F.col("node").alias("src"), "label", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
@@ -84,21 +75,7 @@ def connected_components(
         hop = step.join(jump, on="label", how="left").select(
             "node", F.least(F.col("label"), F.coalesce("label_of_label", "label")).alias("label"), "old", "parts"
         )
-        hop = hop.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(hop)
-        if round_no % checkpoint_every == 0:
-            hop = hop.checkpoint(eager=True)
-            for frame in cached:
-                frame.unpersist()
-            cached = []
-        # Counting every partition also fills the cache for the next round.
+        hop = hop.checkpoint()
         changed = hop.where(F.col("label") != F.col("old")).count()
         labels = hop.select("node", "label", "parts")
-        if changed == 0:
-            break
-    if cached:
-        labels = labels.checkpoint(eager=True)
-        for frame in cached:
-            frame.unpersist()
-    e.unpersist()
     return labels.select("node", F.col("label").alias("component"))
