@@ -12,6 +12,7 @@ Session settings (master, memory, checkpoint directory …) come from the launch
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     pub.add_argument("--base", required=True, help="folder holding <table>.parquet sources")
     pub.add_argument("--target", required=True, help="folder of the year=/month=/day= footprint")
     pub.add_argument("--table", required=True, help="catalog table to recreate over the folder")
-    pub.add_argument("--as-of", default=None, help="run date, YYYY-MM-DD (default 2024-06-15)")
+    pub.add_argument("--as-of", default=None, help="run date, YYYY-MM-DD (default today)")
     run = sub.add_parser("run", help="run one job and write its result as Parquet")
     run.add_argument("job")
     run.add_argument("--base", required=True)
@@ -54,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"fiberlens-{args.command}").getOrCreate()
     if args.command == "publish":
         report = jobs.publish_footprint_day(
-            spark, args.base, target=args.target, table=args.table, as_of=args.as_of
+            spark, args.base, target=args.target, table=args.table, as_of=args.as_of or dt.date.today()
         )
         report.show(truncate=False)
         return 0

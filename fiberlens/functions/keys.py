@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed integer, optionally followed by '.' and a fraction to drop.
-_INT_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+_INT_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # A plain decimal number: optional sign, digits, optional '.' and digits.
-_DECIMAL_TEXT = r"^[+-]?[0-9]+([.][0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 # A well-formed tax id: 1 to 9 digits and one check character.
-_TAX_ID_TEXT = r"^[0-9]{1,9}[0-9K]$"
+_TAX_ID_TEXT = r"^[0-9]{1,9}[0-9K]\z"
 
 COORDINATE_TYPE = "decimal(24,20)"
 

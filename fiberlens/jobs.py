@@ -27,8 +27,9 @@ from fiberlens.workspace import run_folder
 DateLike = dt.date | str | None
 
 
-def _src(spark: SparkSession, base: str) -> Sources:
-    return Sources(spark, base)
+def _src(spark: SparkSession, base: str | Sources) -> Sources:
+    """``base`` is the folder of the sources, or the sources themselves."""
+    return base if isinstance(base, Sources) else Sources(spark, base)
 
 
 # ---------------------------------------------------------------------------------------

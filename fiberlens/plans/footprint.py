@@ -238,11 +238,13 @@ def fiber_footprint(
     each lookup is reduced to distinct rows before it is joined.
     """
     segments = filter_target_segments(run_month_segments(company_segments, as_of), rules.target_segments)
-    companies = join_segment(premises_companies(premises_register), segments.distinct(), how="inner")
-    companies = companies.withColumn(_REGISTERED, F.lit(1))
-    companies = join_legal_name(companies, company_names(legal_names))
+    # The register comes last: only there can one company have very many rows, and Spark
+    # splits a hot key in a join that no other join's partitioning depends on.
+    companies = join_legal_name(segments.distinct(), company_names(legal_names))
     companies = join_sales_portfolio(companies, sales_owners(sales_portfolio).distinct())
     companies = join_holdings(companies, holdings_by_company(product_holdings).distinct())
+    companies = join_segment(premises_companies(premises_register), companies, how="inner")
+    companies = companies.withColumn(_REGISTERED, F.lit(1))
 
     rows = join_premises_companies(network_inventory(terminations, rules), companies, how="inner")
     rows = join_subscriptions(rows, contracted_services(line_products))

@@ -116,9 +116,11 @@ def competitor_share_by_district(inventory: DataFrame, rival_presence: DataFrame
 
 def rollout_age_distribution(inventory: DataFrame, build_projects: DataFrame, as_of: dt.date) -> DataFrame:
     """Inventory rows per rollout status and whole weeks since release."""
-    rows = join_rollout(inventory.select("project_id"), rollout_projects(build_projects))
+    # Counted per project first, so that a frequent or missing project is one row.
+    counts = inventory.groupBy("project_id").agg(F.count(F.lit(1)).alias("n"))
+    rows = join_rollout(counts, rollout_projects(build_projects))
     rows = rows.withColumn("weeks_since_release", weeks_since_release("release_date", as_of))
-    return rows.groupBy("rollout_status", "weeks_since_release").agg(F.count(F.lit(1)).alias("n_rows"))
+    return rows.groupBy("rollout_status", "weeks_since_release").agg(F.sum("n").alias("n_rows"))
 
 
 def holdings_by_segment(smb: DataFrame, product_holdings: DataFrame) -> DataFrame:

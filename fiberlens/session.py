@@ -32,13 +32,12 @@ def scale_settings(
     total_bytes: int,
     partition_bytes: int = 256 * MB,
     min_partitions: int = 200,
-    max_partitions: int = 50_000,
 ) -> dict[str, str]:
     """Adaptive execution with coalescing and skew splitting (a join partition four times
     the target is split), file splits and advisory shuffle partitions of
     ``partition_bytes``, and an initial shuffle partition count of one per
-    ``partition_bytes`` of input, within the given bounds."""
-    partitions = min(max(math.ceil(total_bytes / partition_bytes), min_partitions), max_partitions)
+    ``partition_bytes`` of input, but at least ``min_partitions``."""
+    partitions = max(math.ceil(total_bytes / partition_bytes), min_partitions)
     size = f"{max(partition_bytes // MB, 1)}m"
     return {
         "spark.sql.adaptive.enabled": "true",

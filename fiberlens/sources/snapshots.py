@@ -55,7 +55,10 @@ def newest_value_column(df: DataFrame, column: str):
 
 def latest_snapshot(df: DataFrame, column: str) -> DataFrame:
     """Rows of the newest snapshot: ``column`` equal to its greatest value. A table
-    without snapshots gives no rows."""
+    without snapshots gives no rows. Rows without that column were read from a snapshot's
+    own folder, and are all of it."""
+    if column not in df.columns:
+        return df
     return df.where(F.col(column) == newest_value_column(df, column))
 
 
@@ -77,8 +80,11 @@ def run_month_rows(df: DataFrame, column: str, as_of: dt.date, source: str = "so
 
     The month is a literal filter pushed into the scan. The guard is a scalar
     subquery counting the month's rows (with the same pushed filter) that raises an
-    error instead of yielding 1 when there are none; it runs once per query.
+    error instead of yielding 1 when there are none; it runs once per query. Rows without
+    that column were read from the month's own folder, and are all of it.
     """
+    if column not in df.columns:
+        return df
     month = run_month(as_of)
     rows = df.where(F.col(column) == F.lit(month))
     message = f"{source} has no rows for month {month.isoformat()}"

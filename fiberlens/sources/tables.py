@@ -113,6 +113,8 @@ class Sources:
     By default source ``name`` is ``<base>/<name>.<fmt>``. ``formats`` gives a format per
     source (for example ORC for the inventory and Parquet for the rest) and ``paths`` a
     location per source, so warehouse layouts with one folder per table fit as they are.
+    ``frames`` gives sources that were read already, such as the newest of a source's dated
+    folders; those may lack the date that the folder names.
     """
 
     def __init__(
@@ -122,13 +124,14 @@ class Sources:
         fmt: str = "parquet",
         formats: dict[str, str] | None = None,
         paths: dict[str, str] | None = None,
+        frames: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.base = base
         self.fmt = fmt
         self.formats = dict(formats or {})
         self.paths = dict(paths or {})
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:

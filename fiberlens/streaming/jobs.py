@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -73,81 +73,52 @@ def read_ingested_inventory(spark, table: str) -> DataFrame:
 # Running aggregates
 
 
-LINE_OCCUPANCY_SCHEMA = StructType(
-    [
-        StructField("snapshot_date", DateType()),
-        StructField("central_office", StringType()),
-        StructField("n_lines", LongType()),
-    ]
-)
-
-
-def line_occupancy(
-    rows: DataFrame,
-    log: str,
-    checkpoint: str,
-    late_tolerance: str = "31 days",
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Running count of distinct occupied lines per (snapshot, central office).
-
-    Lines are deduplicated per group in the state store (keyed by group and line, so a
-    large office spreads over many state partitions), then counted; an office whose
-    rows carry no line counts 0. State of a snapshot older than ``late_tolerance``
-    behind the newest one is dropped."""
-    line_key = F.when(F.length("line_id") > 0, F.col("line_id"))
-    keyed = rows.select(
-        F.col("snapshot_date").cast("timestamp").alias("snapshot_ts"),
-        "snapshot_date",
-        "central_office",
-        line_key.alias("line_key"),
-    ).withWatermark("snapshot_ts", late_tolerance)
-    distinct_lines = keyed.dropDuplicates(["snapshot_ts", "snapshot_date", "central_office", "line_key"])
-    counts = distinct_lines.groupBy("snapshot_ts", "snapshot_date", "central_office").agg(
-        F.count("line_key").alias("n_lines")
-    )
-    table = ChangelogTable(rows.sparkSession, log, ["snapshot_date", "central_office"])
+def _log_distinct(rows: DataFrame, log: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Write each micro-batch's distinct rows to its own folder of ``log``. A batch that is
+    replayed after a stop replaces its folder."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch.drop("snapshot_ts"), batch_id)
+        batch.distinct().write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
-CONTRACT_SETS_SCHEMA = StructType(
-    [
-        StructField("period", DateType()),
-        StructField("service_id", StringType()),
-        StructField("contracted_products", StringType()),
-    ]
-)
+def _logged(spark: SparkSession, log: str, schema: str) -> DataFrame:
+    """The distinct rows of all batches in ``log``."""
+    empty = spark.createDataFrame([], schema)
+    if not path_exists(spark, log):
+        return empty
+    return spark.read.schema(schema).parquet(log).select(empty.columns).distinct()  # without the batch number
 
 
-def contract_sets(
-    rows: DataFrame,
-    log: str,
-    checkpoint: str,
-    late_tolerance: str = "62 days",
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Per (period, service line) with a valid row: the rendered set of its valid
-    product families, updated as rows land. A line's set holds a handful of
-    families, so the per-key state stays small."""
-    valid = rows.where(F.col("is_valid") == 1).select(
-        F.col("period").cast("timestamp").alias("period_ts"), "period", "service_id", "product_family"
-    ).withWatermark("period_ts", late_tolerance)
-    sets = valid.groupBy("period_ts", "period", "service_id").agg(
-        F.collect_set("product_family").alias("families")
-    )
-    table = ChangelogTable(rows.sparkSession, log, ["period", "service_id"])
+def line_occupancy(rows: DataFrame, log: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Log the occupied lines of each (snapshot, central office) as they land.
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("period", "service_id", render_set("families").alias("contracted_products"))
-        table.write_batch(out, batch_id)
+    The result is a union of sets, so batches need no state of each other, and a row that
+    lands however late still counts for its own snapshot."""
+    line = F.when(F.length("line_id") > 0, F.col("line_id")).alias("line_id")
+    return _log_distinct(rows.select("snapshot_date", "central_office", line), log, checkpoint, available_now)
 
-    writer = sets.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+
+def current_line_occupancy(spark: SparkSession, log: str) -> DataFrame:
+    """Distinct occupied lines per (snapshot, central office) logged so far; an office whose
+    rows carry no line counts 0."""
+    lines = _logged(spark, log, "snapshot_date date, central_office string, line_id string")
+    return lines.groupBy("snapshot_date", "central_office").agg(F.count("line_id").alias("n_lines"))
+
+
+def contract_sets(rows: DataFrame, log: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Log the valid product families of each (period, service line) as they land."""
+    valid = rows.where(F.col("is_valid") == 1).select("period", "service_id", "product_family")
+    return _log_distinct(valid, log, checkpoint, available_now)
+
+
+def current_contract_sets(spark: SparkSession, log: str) -> DataFrame:
+    """The rendered set of valid product families per (period, service line) logged so far."""
+    families = _logged(spark, log, "period date, service_id string, product_family string")
+    sets = families.groupBy("period", "service_id").agg(F.collect_set("product_family").alias("families"))
+    return sets.select("period", "service_id", render_set("families").alias("contracted_products"))
 
 
 ONTIME_COUNTS_SCHEMA = StructType(

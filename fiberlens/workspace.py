@@ -1,8 +1,8 @@
 """Shared scratch locations for jobs that store intermediate tables or stream state.
 
 Everything lives under the session's checkpoint directory, which on a cluster names a
-shared, fault-tolerant folder. Only when the session has none (a local run) is one
-created in a fresh local temporary folder.
+shared, fault-tolerant folder. Only a local run without one gets a new temporary folder;
+on a cluster that is an error, since executors don't see each other's disks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="fiberlens-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

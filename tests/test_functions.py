@@ -185,7 +185,7 @@ def test_scale_settings_bounds(spark):
     small = session.scale_settings(10 * session.MB)
     assert small["spark.sql.shuffle.partitions"] == "200"
     big = session.scale_settings(100 * 1024**4)
-    assert big["spark.sql.shuffle.partitions"] == "50000"
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (256 * session.MB))
     mid = session.scale_settings(1024**4, partition_bytes=128 * session.MB)
     assert mid["spark.sql.shuffle.partitions"] == "8192" and mid["spark.sql.files.maxPartitionBytes"] == "128m"
     assert mid["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] == "512m"

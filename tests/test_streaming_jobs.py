@@ -75,9 +75,17 @@ def test_line_occupancy_and_ontime_counts(spark, scratch_dir):
     _stage(spark, f"{scratch_dir}/landing")
     stream = read_landing(spark, f"{scratch_dir}/landing", TERMINATIONS_SCHEMA, files_per_trigger=1)
     run_until_caught_up(sj.line_occupancy(stream, f"{scratch_dir}/occ", f"{scratch_dir}/ckpt1"))
-    occ = ChangelogTable(spark, f"{scratch_dir}/occ", ["snapshot_date", "central_office"])
-    got = {(r.snapshot_date, r.central_office): r.n_lines for r in occ.current(sj.LINE_OCCUPANCY_SCHEMA).collect()}
-    assert got == {(S1, "OC1"): 2, (S1, "OC2"): 0, (S2, "OC1"): 2, (S2, None): 1}
+    current = lambda: {(r.snapshot_date, r.central_office): r.n_lines for r in sj.current_line_occupancy(spark, f"{scratch_dir}/occ").collect()}
+    want = {(S1, "OC1"): 2, (S1, "OC2"): 0, (S2, "OC1"): 2, (S2, None): 1}
+    assert current() == want
+    # After newer snapshots, and a restart, a line of an old snapshot still counts there.
+    newer = [[_row(dt.date(2024, m, 14), "L9", "OC1", "D1", _t(dt.date(2024, m, 14), 1))] for m in (8, 9, 10)]
+    for rows in [*newer, newer[0], [_row(S1, "L7", "OC2", "D2", _t(dt.date(2024, 11, 1), 1))]]:
+        table(spark, "terminations", rows).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing-late")
+        stream = read_landing(spark, f"{scratch_dir}/landing-late", TERMINATIONS_SCHEMA)
+        run_until_caught_up(sj.line_occupancy(stream, f"{scratch_dir}/occ-late", f"{scratch_dir}/ckpt3"))
+    late = {(r.snapshot_date, r.central_office): r.n_lines for r in sj.current_line_occupancy(spark, f"{scratch_dir}/occ-late").collect()}
+    assert late == {(dt.date(2024, m, 14), "OC1"): 1 for m in (8, 9, 10)} | {(S1, "OC2"): 1}
     stream = read_landing(spark, f"{scratch_dir}/landing", TERMINATIONS_SCHEMA, files_per_trigger=2)
     run_until_caught_up(sj.ontime_termination_counts(stream, f"{scratch_dir}/ontime", f"{scratch_dir}/ckpt2"))
     ontime = ChangelogTable(spark, f"{scratch_dir}/ontime", ["snapshot_date", "district"])
