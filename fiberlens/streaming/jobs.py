@@ -7,8 +7,6 @@ so that replaying that batch changes nothing.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,43 +28,37 @@ def _trigger(writer, available_now: bool):
 # Deduplicating ingest
 
 
+def _earliest_copies(rows: DataFrame) -> DataFrame:
+    """One row per group of rows equal in every column but ``loaded_at``, with its earliest."""
+    return rows.groupBy(*INVENTORY_FIELDS).agg(F.min("loaded_at").alias("loaded_at"))
+
+
 def ingest_inventory(
     rows: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append landing inventory rows to ``table`` (Parquet partitioned by snapshot date),
-    keeping one row per group of rows equal in every column but ``loaded_at``, with its
-    earliest load time.
+    """Store landing inventory rows in ``table`` (Parquet partitioned by micro-batch and
+    snapshot date), without the copies inside a batch.
 
-    Each micro-batch first reduces its own copies, then drops groups already stored in
-    the snapshot partitions it touches (a null-safe anti-join), so replayed input adds
-    nothing. Late rows land in their own snapshot's partition.
+    A batch reads nothing that is stored: ``read_ingested_inventory`` merges copies of
+    different batches, so files may land in any order. A batch that is replayed after a
+    stop replaces its folder. Late rows land in their own snapshot's partition.
     """
-    spark = rows.sparkSession
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        reduced = batch.groupBy(*INVENTORY_FIELDS).agg(F.min("loaded_at").alias("loaded_at"))
-        snapshots = [r[0] for r in reduced.select("snapshot_date").distinct().collect()]
-        if not snapshots:
-            return
-        if path_exists(spark, table):
-            stored = spark.read.schema(TERMINATIONS_SCHEMA).parquet(table)
-            stored = stored.where(F.col("snapshot_date").isin(*snapshots)).select(*INVENTORY_FIELDS)
-            same = reduce(
-                lambda a, b: a & b, [reduced[c].eqNullSafe(stored[c]) for c in INVENTORY_FIELDS]
-            )
-            reduced = reduced.join(stored, same, "left_anti")
-        reduced.write.mode("append").partitionBy("snapshot_date").parquet(table)
-
-    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        writer = _earliest_copies(batch).write.mode("overwrite").partitionBy("snapshot_date")
+        writer.parquet(f"{table}/batch_id={batch_id}")
+
+    writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
-def read_ingested_inventory(spark, table: str) -> DataFrame:
-    """The ingested inventory with the columns in source order."""
+def read_ingested_inventory(spark: SparkSession, table: str) -> DataFrame:
+    """The ingested inventory in source column order: one row per group of copies, with its
+    earliest load time. A filter on the snapshot date prunes partitions."""
     if not path_exists(spark, table):
         return spark.createDataFrame([], TERMINATIONS_SCHEMA)
     stored = spark.read.schema(TERMINATIONS_SCHEMA).parquet(table)
-    return stored.select(*TERMINATIONS_SCHEMA.fieldNames())
+    return _earliest_copies(stored).select(*TERMINATIONS_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------------------------------------------

@@ -71,6 +71,39 @@ def test_ingest_keeps_earliest_copy_and_resumes(spark, scratch_dir):
     assert sj.read_ingested_inventory(spark, f"{scratch_dir}/table").count() == 7
 
 
+def test_ingest_keeps_earliest_copy_in_any_file_order(spark, scratch_dir):
+    for rows in reversed(FILES):
+        table(spark, "terminations", rows).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        time.sleep(0.05)
+    stream = read_landing(spark, f"{scratch_dir}/landing", TERMINATIONS_SCHEMA, files_per_trigger=1)
+    run_until_caught_up(sj.ingest_inventory(stream, f"{scratch_dir}/table", f"{scratch_dir}/ckpt"))
+    got = sj.read_ingested_inventory(spark, f"{scratch_dir}/table")
+    assert got.count() == 7
+    line = got.where((got.line_id == "L1") & (got.snapshot_date == S2)).collect()
+    assert [r.loaded_at for r in line] == [_t(S2, 4)]
+
+
+def _stop_after_one_batch(query):
+    deadline = time.monotonic() + 120
+    while query.lastProgress is None:
+        assert time.monotonic() < deadline, "stream made no progress"
+        query.awaitTermination(0.2)
+    query.stop()
+
+
+def test_running_counts_resume_after_a_stop(spark, scratch_dir):
+    _stage(spark, f"{scratch_dir}/landing")
+    landing = lambda: read_landing(spark, f"{scratch_dir}/landing", TERMINATIONS_SCHEMA, files_per_trigger=1)
+    for job, name in ((sj.line_occupancy, "occupancy"), (sj.ontime_termination_counts, "ontime")):
+        log, checkpoint = f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-progress"
+        _stop_after_one_batch(job(landing(), log, checkpoint, available_now=False))
+        run_until_caught_up(job(landing(), log, checkpoint))
+    lines = {(r.snapshot_date, r.central_office): r.n_lines for r in sj.current_line_occupancy(spark, f"{scratch_dir}/occupancy").collect()}
+    assert lines == {(S1, "OC1"): 2, (S1, "OC2"): 0, (S2, "OC1"): 2, (S2, None): 1}
+    counts = ChangelogTable(spark, f"{scratch_dir}/ontime", ["snapshot_date", "district"]).current(sj.ONTIME_COUNTS_SCHEMA)
+    assert {(r.snapshot_date, r.district): r.n_rows for r in counts.collect()} == {(S1, "D1"): 3, (S1, "D2"): 1, (S2, "D1"): 2, (S2, None): 1}
+
+
 def test_line_occupancy_and_ontime_counts(spark, scratch_dir):
     _stage(spark, f"{scratch_dir}/landing")
     stream = read_landing(spark, f"{scratch_dir}/landing", TERMINATIONS_SCHEMA, files_per_trigger=1)
