@@ -12,7 +12,7 @@ the steps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,18 +31,19 @@ STEPS = 100
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 
 
-def learn_domains(labelled: DataFrame, domains: list[str], most: int = LABELLED_SAMPLE) -> np.ndarray:
+def learn_domains(labelled: DataFrame, domains: list[str], most: int = LABELLED_SAMPLE, among: DataFrame | None = None) -> np.ndarray:
     """Per word bucket and domain, the log probability of the word, from at most ``most``
-    rows of ``labelled`` (doc_id, text, domain), chosen by a hash of the id. The last row
-    holds the domains' log shares."""
-    sample = labelled.where(F.col("domain").isin(domains)).withColumn("order", F.xxhash64("doc_id"))
-    ids = [r["doc_id"] for r in sample.select("doc_id", "order").orderBy("order", "doc_id").limit(most).collect()]
-    wanted = np.array(ids, np.int64)
+    rows of ``labelled`` (doc_id, text, domain), chosen by a hash of the id. With ``among``
+    only rows whose doc_id it lists are chosen. The last row holds the domains' log shares."""
+    usable = labelled.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull())
+    # Ids are chosen without their texts, so that no text is shuffled: the few chosen ids,
+    # ``most`` at most, go to every task instead.
+    ids = usable.select("doc_id") if among is None else usable.select("doc_id").join(among.select("doc_id"), "doc_id", "left_semi")
+    chosen = usable.join(F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)), "doc_id", "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, docs = np.zeros((len(domains), BUCKETS), np.int64), np.zeros(len(domains), np.int64)
         for batch in batches:
-            batch = batch.filter(pa.array(np.isin(batch["doc_id"].to_numpy(), wanted)))
             number = np.array([domains.index(d) for d in batch["domain"].to_pylist()], np.int64)
             docs += np.bincount(number, minlength=len(domains))
             for begin, texts in textscan.slices(batch["text"]):
@@ -53,8 +54,7 @@ def learn_domains(labelled: DataFrame, domains: list[str], most: int = LABELLED_
         n = np.c_[total, docs][domain, bucket]
         yield pa.RecordBatch.from_arrays([pa.array(domain), pa.array(bucket), pa.array(n)], ["domain", "bucket", "n"])
 
-    chosen = labelled.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull())
-    counted = chosen.select(F.col("doc_id").cast("long"), "text", "domain").mapInArrow(count, "domain long, bucket long, n long")
+    counted = chosen.select("text", "domain").mapInArrow(count, "domain long, bucket long, n long")
     rows = counted.groupBy("domain", "bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.ones((BUCKETS + 1, len(domains)))
     counts[rows["bucket"], rows["domain"]] += rows["n"]
@@ -155,9 +155,8 @@ def mix(docs: DataFrame, model: np.ndarray, weights: list[float], total: float |
 
 def language_model(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Word probabilities of the languages, from documents that ``labels`` marks as good."""
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    labelled = docs.select("doc_id", "text", F.col("lang").alias("domain")).join(good, "doc_id", "left_semi")
-    return learn_domains(labelled, list(LANGUAGE_SHARES))
+    labelled = docs.select("doc_id", "text", F.col("lang").alias("domain"))
+    return learn_domains(labelled, list(LANGUAGE_SHARES), among=labels.where("quality = 1"))
 
 
 def mixed_to_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
