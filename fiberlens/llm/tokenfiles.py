@@ -34,6 +34,7 @@ REMEMBERED_WORDS = 1_000_000
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 
 _STORED = "part int, before long, doc_ids array<long>, n_tokens array<long>, positions array<long>, bits binary"
+_TOKENISED = "part int, before long, doc_ids array<long>, n_tokens array<long>, planes binary"
 
 
 def _as_bytes(ids: list[int]) -> bytes:
@@ -185,20 +186,71 @@ def unpack(bits: bytes, positions: np.ndarray, n: int, table: tuple[np.ndarray,
     return out.ravel()[:n]
 
 
-def count_ids(docs: DataFrame, tokenizer: str, end_id: int) -> np.ndarray:
-    """How often each id occurs in all ``docs`` (text)."""
+def _to_planes(ids: np.ndarray) -> bytes:
+    """All lowest bytes of the ids, then the next ones, up to the last that isn't 0 throughout:
+    so arranged, they compress well."""
+    planes = ids.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return planes[: 1 + np.flatnonzero(planes.any(axis=1)).max(initial=0)].tobytes()
+
+
+def _from_planes(planes: bytes, n: int) -> np.ndarray:
+    ids = np.zeros((n, 4), np.uint8)
+    given = np.frombuffer(planes, np.uint8).reshape(-1, n)
+    ids[:, : len(given)] = given.T
+    return ids.view("<u4").ravel()
+
+
+def _batch(schema: str, row: dict) -> pa.RecordBatch:
+    """One row with the columns of ``schema``."""
+    kinds = {"int": pa.int32(), "long": pa.int64(), "array<long>": pa.list_(pa.int64()), "binary": pa.binary()}
+    columns = dict(column.split(" ") for column in schema.split(", "))
+    return pa.RecordBatch.from_arrays([pa.array([row[name]], kinds[kind]) for name, kind in columns.items()], list(columns))
+
+
+def tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """The ids of ``docs`` in ascending doc_id order, a slice of documents in each row.
+
+    They are written under the session's checkpoint directory: counting and packing both
+    read them there, and the tokenizer, by far the slowest part, runs once."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            for begin, texts in textscan.slices(batch["text"]):
+                ids, n = _encoder(tokenizer).ids(texts.to_pylist(), end_id)
+                if len(ids):
+                    doc_ids = batch["doc_id"].slice(begin, len(texts)).to_pylist()
+                    part = TaskContext.get().partitionId()
+                    yield _batch(_TOKENISED, {"part": part, "before": before, "doc_ids": doc_ids, "n_tokens": n, "planes": _to_planes(ids)})
+                before += len(ids)
+
+    folder = run_folder(docs.sparkSession, "ids")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered.mapInArrow(encode, _TOKENISED).write.option("compression", "zstd").parquet(folder)
+    return docs.sparkSession.read.schema(_TOKENISED).parquet(folder)
+
+
+def _slices_of_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
+    """Each row of ``tokenised`` with its ids."""
+    for batch in batches:
+        for k in range(len(batch)):
+            row = {name: batch[name][k].as_py() for name in ("part", "before", "doc_ids", "n_tokens")}
+            yield row, _from_planes(batch["planes"][k].as_py(), sum(row["n_tokens"]))
+
+
+def count_ids(slices: DataFrame) -> np.ndarray:
+    """How often each id occurs in all ``slices``, rows of ``tokenised``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for _, texts in textscan.slices(batch["text"]):
-                found = np.bincount(_encoder(tokenizer).ids(texts.to_pylist(), end_id)[0])
-                total = np.pad(total, (0, max(0, len(found) - len(total))))
-                total[: len(found)] += found
+        for _, ids in _slices_of_ids(batches):
+            found = np.bincount(ids)
+            total = np.pad(total, (0, max(0, len(found) - len(total))))
+            total[: len(found)] += found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    rows = slices.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
     counts[rows["id"]] = rows["n"]
     return counts
@@ -208,27 +260,18 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END
     """Write the token files of ``docs`` (doc_id, text) to the new folder ``folder``: the
     packed documents under ``tokens``, the code lengths under ``code``. A null text is
     empty; documents without id come first, and those with equal ids are ordered by text."""
-    code = canonical(code_lengths(count_ids(docs, tokenizer, end_id)))
+    slices = tokenised(docs, tokenizer, end_id)
+    code = canonical(code_lengths(count_ids(slices)))
     used = np.flatnonzero(code.lengths)
     lengths = pa.table({"id": pa.array(used), "bits": pa.array(code.lengths[used].astype(np.int32))})
     docs.sparkSession.createDataFrame(lengths).coalesce(1).write.parquet(f"{folder}/code")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
-        for batch in batches:
-            for begin, texts in textscan.slices(batch["text"]):
-                ids, n = _encoder(tokenizer).ids(texts.to_pylist(), end_id)
-                bits, positions = pack(ids, code)
-                row = {
-                    "part": TaskContext.get().partitionId(), "before": before, "n_tokens": n, "positions": positions, "bits": bits,
-                    "doc_ids": batch["doc_id"].slice(begin, len(texts)).to_pylist(),
-                }
-                columns = [("part", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), ("positions", pa.list_(pa.int64())), ("bits", pa.binary())]
-                yield pa.RecordBatch.from_arrays([pa.array([row[name]], kind) for name, kind in columns], [name for name, _ in columns])
-                before += len(ids)
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, ids in _slices_of_ids(batches):
+            bits, positions = pack(ids, code)
+            yield _batch(_STORED, row | {"positions": positions, "bits": bits})
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(encode, _STORED).write.parquet(f"{folder}/tokens")
+    slices.mapInArrow(packed, _STORED).write.parquet(f"{folder}/tokens")
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
