@@ -15,10 +15,16 @@ from fiberlens.llm import decontamination, mixing, selection, simhash, tokenfile
 from fiberlens.workspace import run_folder
 
 
+def _beside(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns that a stage needs, and whole rows as column doc, so that columns which
+    the stage adds never take the place of a document's own."""
+    return docs.select(*needed, F.struct(*docs.columns).alias("doc"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents drawn by their importance for a corpus like the good ones."""
-    drawn = selection.good_documents(docs, spark.read.parquet(f"{base}/labels.parquet"))
-    return drawn.where("selected").select(docs.columns)
+    drawn = selection.good_documents(_beside(docs, "doc_id", "text"), spark.read.parquet(f"{base}/labels.parquet"))
+    return drawn.where("selected").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -33,9 +39,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def mix_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents as often as the language shares ask for; copies keep their doc_id."""
-    mixed = mixing.mixed_to_languages(docs, spark.read.parquet(f"{base}/labels.parquet"))
-    repeated = mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-    return repeated.select(docs.columns)
+    mixed = mixing.mixed_to_languages(_beside(docs, "doc_id", "text", "lang"), spark.read.parquet(f"{base}/labels.parquet"))
+    return mixed.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -52,8 +52,8 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFra
 def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_words, hit_words (numbers, from 1, of the
     words inside any occurrence of a benchmark window) and hit_items (ids of the items
-    with such windows). A null text has no words; an item without id marks words but isn't
-    listed; rows that repeat a doc_id share their hits, and one without id has none."""
+    with such windows), and text_hash, which tells rows without doc_id, or with the same
+    one, apart. A null text has no words; an item without id marks words but isn't listed."""
     checkpoint_root(docs.sparkSession)
     windows = benchmark_windows(benchmark, size).checkpoint()
     slots, sizes = bytearray(SLOTS), set()
@@ -71,36 +71,50 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
         return F.transform(starts, lambda at: F.struct(at.alias("at"), F.lit(n).alias("size"), F.slice("words", at, n).alias("window")))
 
     none = F.array().cast("array<struct<at:int,size:int,window:array<string>>>")
-    split = docs.select("doc_id", words(F.col("text")).alias("words"))
+    split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
     split = split.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     found = F.concat(none, *(F.coalesce(candidates(n), none) for n in sorted(sizes)))
-    scanned = split.select("doc_id", F.size("words").alias("n_words"), found.alias("found")).checkpoint()
-    real = scanned.select("doc_id", F.explode("found").alias("w")).select("doc_id", "w.*").join(windows, ["size", "window"])
+    scanned = split.select("doc_id", "text_hash", F.size("words").alias("n_words"), found.alias("found")).checkpoint()
+    exploded = scanned.select("doc_id", "text_hash", F.explode("found").alias("w"))
+    real = exploded.select("doc_id", "text_hash", "w.*").join(windows, ["size", "window"])
     covered = F.flatten(F.collect_set(F.sequence(F.col("at"), F.col("at") + F.col("size") - 1)))
-    hits = real.groupBy("doc_id").agg(
+    hits = real.groupBy("doc_id", "text_hash").agg(
         F.array_distinct(covered).alias("hit_words"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("hit_items")
     )
     item_ids = F.array().cast(windows.schema["items"].dataType)
-    return scanned.select("doc_id", "n_words").join(hits, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("hit_words", F.array().cast("array<int>")).alias("hit_words"),
+    rows = scanned.select("doc_id", "text_hash", "n_words").alias("rows")
+    return rows.join(hits.alias("hits"), _same_row("rows", "hits"), "left").select(
+        "rows.*", F.coalesce("hit_words", F.array().cast("array<int>")).alias("hit_words"),
         F.coalesce("hit_items", item_ids).alias("hit_items"),
     )
 
 
+def _same_row(one: str, other: str) -> Column:
+    """Whether two tables' rows have one doc_id, or none, and one text."""
+    same_id = F.col(f"{one}.doc_id").eqNullSafe(F.col(f"{other}.doc_id"))
+    return same_id & (F.col(f"{one}.text_hash") == F.col(f"{other}.text_hash"))
+
+
+def _hashed(docs: DataFrame) -> DataFrame:
+    """``docs`` as one column, doc, beside the columns that tell its rows apart."""
+    return docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def clean_documents(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without those that hold a benchmark window."""
     hit = contamination(docs, benchmark, size).where(F.size("hit_words") > 0)
-    return docs.join(hit.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _hashed(docs).alias("docs").join(hit.alias("hit"), _same_row("docs", "hit"), "left_anti").select("doc.*")
 
 
 def clean_spans(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the words inside benchmark windows; other text stays as it is."""
     hit = contamination(docs, benchmark, size).where(F.size("hit_words") > 0)
-    hit = hit.select("doc_id", F.col("hit_words").alias("_hit_words")).dropDuplicates(["doc_id"])
-    pieces = F.regexp_extract_all("text", F.lit(_PIECE), F.lit(0))
-    left = F.array_join(F.filter(pieces, lambda _, k: ~F.array_contains("_hit_words", k + 1)), "")
-    text = F.when(F.col("_hit_words").isNotNull(), left).otherwise(F.col("text"))
-    return docs.join(hit, "doc_id", "left").withColumn("text", text).select(docs.columns)
+    hit = hit.dropDuplicates(["doc_id", "text_hash"])
+    pieces = F.regexp_extract_all("doc.text", F.lit(_PIECE), F.lit(0))
+    left = F.array_join(F.filter(pieces, lambda _, k: ~F.array_contains("hit_words", k + 1)), "")
+    text = F.when(F.col("hit_words").isNotNull(), left).otherwise(F.col("doc.text")).alias("text")
+    joined = _hashed(docs).alias("docs").join(hit.alias("hit"), _same_row("docs", "hit"), "left")
+    return joined.select(*(text if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:

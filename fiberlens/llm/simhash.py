@@ -202,7 +202,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
 
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """``docs`` without the documents that are near a document with a smaller doc_id, so
-    that one of each group stays. Documents without a doc_id stay."""
+    that one of each group stays. Rows with the same doc_id are one document, and stay or
+    go together; documents without a doc_id stay."""
     groups = near_duplicates(docs, shingle_words, distance)
     return docs.join(groups.where("doc_id > component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 

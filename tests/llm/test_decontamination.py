@@ -52,3 +52,17 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.clean_documents(docs, none).count() == 2
     assert decontamination.clean_documents(docs.limit(0), none).count() == 0
+
+
+def test_rows_without_id_or_with_the_same(spark):
+    """Such rows are told apart by their texts, and columns named like the result's stay."""
+    leak = "one two three four five six seven eight nine ten"
+    rows = [(None, leak, "a"), (None, "fine", "b"), (None, None, "c"), (5, f"x {leak} y", "d"), (5, "fine too", "e"), (5, f"x {leak} y", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, hit_words string")
+    benchmark = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    assert decontamination.contamination(docs, benchmark).count() == len(rows)
+    assert {r.hit_words for r in decontamination.clean_documents(docs, benchmark).collect()} == {"b", "c", "e"}
+    spans = decontamination.clean_spans(docs, benchmark)
+    assert spans.columns == docs.columns
+    left = {r.hit_words: r.text for r in spans.collect()}
+    assert left == {"a": "", "b": "fine", "c": None, "d": "x y", "e": "fine too", "f": "x y"}
