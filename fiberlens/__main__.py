@@ -6,7 +6,8 @@
         --out /data/reports/office_fiber_availability
     python -m fiberlens list
 
-Session settings (master, memory, checkpoint directory …) come from the launcher.
+Session settings (master, memory, checkpoint directory …) come from the launcher; shuffle and
+split sizes that it leaves unset follow from the size of the input.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import datetime as dt
 import inspect
 import sys
 
-from fiberlens import jobs
+from fiberlens import jobs, session
 
 _NOT_JOBS = {"as_date", "Rules", "Sources", "run_folder"}
 
@@ -53,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"fiberlens-{args.command}").getOrCreate()
+    session.apply_settings(spark, session.scale_settings(session.input_bytes(spark, [args.base])))
     if args.command == "publish":
         report = jobs.publish_footprint_day(
             spark, args.base, target=args.target, table=args.table, as_of=args.as_of or dt.date.today()

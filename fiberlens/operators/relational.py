@@ -1,22 +1,16 @@
-"""Generic projections, filters, aggregates and set operations used by the footprint."""
+"""Generic casts, filters, aggregates and set operations used by the footprint."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiberlens.functions.keys import lenient_decimal, lenient_int
 from fiberlens.functions.status import collect_rendered_set
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Select, rename and order columns: ``{output_name: source column or expression}``."""
-    cols = [(F.col(src) if isinstance(src, str) else src).alias(out) for out, src in mapping.items()]
-    return df.select(*cols)
-
-
 def cast_lenient(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast text columns to int, decimal(24,20) or date; bad or overflowing values
     become NULL instead of failing the job."""
@@ -55,20 +49,8 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def group_keys(df: DataFrame, keys: Sequence[str], keep_count: bool = False) -> DataFrame:
-    """Distinct key combinations (NULL is a value), optionally with their row counts."""
-    if keep_count:
-        return df.groupBy(*keys).count()
-    return df.select(*keys).distinct()
-
-
 def collect_sets(df: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
     """Per group, each value column's distinct non-NULL values rendered as '[a, b]'
     (sorted, '[]' when only NULLs): ``{output_name: value column}``."""
     aggs = [collect_rendered_set(src).alias(out) for out, src in values.items()]
     return df.groupBy(*keys).agg(*aggs)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove identical rows; NULLs compare equal."""
-    return df.distinct()

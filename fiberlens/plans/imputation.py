@@ -69,10 +69,12 @@ def holdout_evaluation(
     product_holdings: DataFrame, company_segments: DataFrame, as_of: dt.date, seed: int = 17
 ) -> DataFrame:
     """One row: labelled companies used for training and testing, the model's accuracy on
-    a random 20% held out from training on the other 80%, and the accuracy of always
+    a fifth of them held out from training on the other 80%, and the accuracy of always
     predicting the most frequent training label. Only aggregates reach the driver."""
     data = labelled_companies(company_segments, as_of).join(company_features(product_holdings), "tax_id10")
-    train, test = data.randomSplit([0.8, 0.2], seed=seed)
+    # By a hash of the id, so that a recomputed row stays on its side.
+    fold = F.pmod(F.xxhash64("tax_id10", F.lit(seed)), F.lit(5))
+    train, test = data.where(fold != 0), data.where(fold == 0)
     labels, model = fit_segment_model(train, seed)
     majority = train.groupBy("segment").count().orderBy(F.desc("count"), "segment").first()["segment"]
     scored = predict_segments(labels, model, test)

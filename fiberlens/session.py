@@ -1,7 +1,7 @@
-"""Session settings sized for the input, for callers that want them.
+"""Session settings sized for the input.
 
-Nothing in the library changes a session's settings by itself; a caller may compute
-settings here and apply them before running jobs.
+The command line applies them before a job; the jobs themselves never change a session's
+settings, so other callers compute and apply them here.
 """
 
 from __future__ import annotations

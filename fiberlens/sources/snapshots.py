@@ -43,11 +43,6 @@ def newest_values(df: DataFrame, column: str, n: int = 1) -> list:
     return [r[0] for r in rows]
 
 
-def newest_value(df: DataFrame, column: str):
-    """Greatest value of ``column``; None for a table without values."""
-    return df.agg(F.max(column)).first()[0]
-
-
 def newest_value_column(df: DataFrame, column: str):
     """The greatest value of ``column`` as a lazily evaluated scalar subquery."""
     return df.select(F.max(column)).scalar()
@@ -70,11 +65,6 @@ def latest_two_snapshots(df: DataFrame, column: str):
     return values[0], (values[1] if len(values) > 1 else None)
 
 
-def snapshot_rows(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose ``column`` equals ``value`` (a pushed-down literal filter)."""
-    return df.where(F.col(column) == F.lit(value))
-
-
 def run_month_rows(df: DataFrame, column: str, as_of: dt.date, source: str = "source") -> DataFrame:
     """Rows of the run date's month; the query fails when that month is absent.
 
@@ -94,12 +84,6 @@ def run_month_rows(df: DataFrame, column: str, as_of: dt.date, source: str = "so
     return rows.where(guard == F.lit(1))
 
 
-def require_run_month(df: DataFrame, column: str, as_of: dt.date, source: str = "source") -> None:
-    """Fail right away, on the driver, when the run month is absent."""
-    month = run_month(as_of)
-    if not df.where(F.col(column) == F.lit(month)).select(F.lit(1)).limit(1).collect():
-        raise SnapshotNotFoundError(f"{source} has no rows for month {month.isoformat()}")
-
 
 # ---------------------------------------------------------------------------------------
 # Directory layouts

@@ -27,10 +27,7 @@ from fiberlens.functions.status import commercial_flag
 from fiberlens.operators.relational import (
     cast_lenient,
     collect_sets,
-    distinct_rows,
     filter_target_segments,
-    group_keys,
-    project_rename,
     split_blank_key,
 )
 
@@ -165,18 +162,12 @@ def test_default_flags_and_run_date(spark):
     assert [tuple(r) for r in out.collect()] == [(0, 2, dt.date(2024, 6, 15)), (1, 0, dt.date(2024, 6, 15))]
 
 
-def test_projection_casts_and_keys(spark):
+def test_lenient_casts(spark):
     df = spark.createDataFrame([(" 7 ", "7.9", "-33.5", "2024-06-01"), ("x", "", "1e2", "bad")], "a string, b string, c string, d string")
     typed = cast_lenient(df, {"a": "int", "b": "int", "c": "decimal(24,20)", "d": "date"})
     rows = [tuple(r) for r in typed.collect()]
     assert rows[0][:2] == (7, 7) and rows[0][2] == decimal.Decimal("-33.5") and rows[0][3] == dt.date(2024, 6, 1)
     assert rows[1] == (None, None, None, None)
-    renamed = project_rename(typed, {"unit": "b", "address": F.col("a") * 10})
-    assert renamed.columns == ["unit", "address"] and renamed.collect()[0] == (7, 70)
-    keys = spark.createDataFrame([(1, None), (1, None), (2, 3)], "x int, y int")
-    assert sorted(tuple(r) for r in group_keys(keys, ["x", "y"], keep_count=True).collect()) == [(1, None, 2), (2, 3, 1)]
-    assert group_keys(keys, ["x", "y"]).count() == 2
-    assert distinct_rows(keys).count() == 2
 
 
 def test_scale_settings_bounds(spark):

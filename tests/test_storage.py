@@ -14,7 +14,6 @@ from fiberlens.plans import publish as pub
 from fiberlens.plans import quality as qa
 from fiberlens.sources.snapshots import (
     SnapshotNotFoundError,
-    require_run_month,
     run_month_rows,
     scan_latest_nested_snapshot,
     scan_latest_snapshot,
@@ -60,8 +59,6 @@ def test_run_month_rows_fail_when_absent(spark):
     rows = run_month_rows(df, "month", dt.date(2024, 6, 15))
     with pytest.raises(Exception, match="has no rows for month 2024-06-01"):
         rows.count()
-    with pytest.raises(SnapshotNotFoundError):
-        require_run_month(df, "month", dt.date(2024, 6, 15))
     assert run_month_rows(df, "month", dt.date(2024, 5, 31)).count() == 1
 
 
