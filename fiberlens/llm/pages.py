@@ -2,10 +2,10 @@
 
 Every block of text lies at the end of a path of tags from the root. Content sits in
 long, punctuated blocks that share a path; menus and notices in short ones. Per path, the
-text length and the punctuation are averaged over its blocks, smoothed over neighbouring
-blocks in page order, and fused by multiplication. Paths above a threshold are content.
-The article is everything within the tag that holds all content paths (its headings and
-short paragraphs too), but for parts that their tags or names mark as something else.
+length of text outside links and the punctuation are averaged over its blocks, smoothed
+over neighbouring blocks in page order, and fused by multiplication. Blocks above a
+threshold are content, wherever they stand. Headings and short blocks next to them belong
+to the article too, unless they are link lists, notices or teasers.
 """
 
 from __future__ import annotations
@@ -39,6 +39,10 @@ BLOCKS = frozenset((
 ))
 EMPTY = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"))
 CLOSED_BY_SAME = frozenset(("li", "dd", "dt", "tr", "td", "th", "option"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: Elements that group others. A notice has one of its own; a paragraph of the article that
+#: speaks of such things doesn't.
+GROUPS = frozenset(("div", "section", "header", "center", "address", "details", "fieldset"))
 #: Weights of a block's neighbours when ratios are smoothed.
 SMOOTHING = (0.25, 0.5, 0.25)
 
@@ -49,42 +53,72 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、]")
+_NOTICE = re.compile(
+    r"©|\(c\)|all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados"
+    r"|\b(?:uses?|accept|allow|verwende[nt]|utilis\w+|utiliza\w*)\b.{0,20}\bcookies\b|\bcookie (?:policy|settings)\b"
+    r"|\bsubscribe (?:to|now)\b|\bsign up (?:for|to|now)\b|\b(?:log|sign) in to\b|^(?:advertisement|sponsored|share(?: this)?|read more)$",
+    re.IGNORECASE,
+)
+
+
+class Element(NamedTuple):
+    """An open tag, its number on the page, and those of its names that mark an aside."""
+
+    tag: str
+    number: int
+    names: tuple[str, ...]
 
 
 class Block(NamedTuple):
-    """A block of text and the tags that hold it, from the root: (tag, number, aside)."""
+    """A block of text, the elements that hold it, from the root, and its links: how many
+    pieces of the text are linked, and their length."""
 
-    path: tuple[tuple[str, int, bool], ...]
+    path: tuple[Element, ...]
     text: str
+    links: int
+    linked: int
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if "=" in attributes else ""
-    return tag in ASIDE or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+def _aside_names(attributes: str) -> tuple[str, ...]:
+    found = []
+    if "=" in attributes:
+        for name in " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split():
+            if not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", name)):
+                found.append(name)
+    return tuple(found)
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, character references decoded."""
     found: list[Block] = []
-    path: list[tuple[str, int, bool]] = []
+    path: list[Element] = []
     pieces: list[str] = []
+    linked: list[str] = []
     number = at = 0
 
+    def add(piece: str) -> None:
+        pieces.append(piece)
+        if piece and not piece.isspace() and any(e.tag == "a" for e in path):
+            linked.append(piece)
+
     def end_block() -> None:
         if text := " ".join(html.unescape("".join(pieces)).split()):
-            found.append(Block(tuple(p for p in path if p[0] in BLOCKS or p[2]), text))
+            held = tuple(e for e in path if e.tag in BLOCKS or e.tag in ASIDE or e.names)
+            length = sum(len(" ".join(html.unescape(t).split())) for t in linked)
+            found.append(Block(held, text, len(linked), min(length, len(text))))
         pieces.clear()
+        linked.clear()
 
     def close(tag: str, within: frozenset[str]) -> None:
         for k in range(len(path) - 1, -1, -1):
-            if path[k][0] == tag:
+            if path[k].tag == tag:
                 del path[k:]
                 return
-            if path[k][0] in within:
+            if path[k].tag in within:
                 return
 
     for markup in _MARKUP.finditer(page):
-        pieces.append(page[at : markup.start()])
+        add(page[at : markup.start()])
         at = markup.end()
         tag = (markup[3] or "").lower()
         if tag == "br":
@@ -100,42 +134,86 @@ def blocks(page: str) -> list[Block]:
             close("p", BLOCKS - {"p"})
         if tag in CLOSED_BY_SAME:
             close(tag, frozenset(("ul", "ol", "dl", "table", "select")))
+        if tag == "a":
+            close("a", BLOCKS)
+            if "href" not in markup[4].lower():
+                continue
         number += 1
-        path.append((tag, number, _is_aside(tag, markup[4])))
-    pieces.append(page[at:])
+        path.append(Element(tag, number, _aside_names(markup[4])))
+    add(page[at:])
     end_block()
     return found
 
 
-def main_text(page: str | None) -> str:
-    """The article's blocks, one a line; '' if there is none."""
-    found = [b for b in blocks(page or "") if not any(aside for _, _, aside in b.path)]
-    # A page that names its article has no other.
-    named = [b for b in found if any(tag in ("article", "main") for tag, _, _ in b.path)]
-    found = named or [b for b in found if not any(tag == "header" for tag, _, _ in b.path)]
-    if not found:
-        return ""
+def _content(found: list[Block]) -> list[bool]:
+    """Which blocks the ratios of their tag paths mark as content."""
     groups: dict[tuple[str, ...], list[int]] = defaultdict(list)
     for k, block in enumerate(found):
-        groups[tuple(tag for tag, _, _ in block.path)].append(k)
+        groups[tuple(e.tag for e in block.path)].append(k)
     ratios = np.empty((2, len(found)))
     for members in groups.values():
-        texts = [found[k].text for k in members]
-        ratios[:, members] = [[np.mean([len(t) for t in texts])], [np.mean([1 + len(_PUNCTUATION.findall(t)) for t in texts])]]
+        lengths = [len(found[k].text) - found[k].linked for k in members]
+        marks = [1 + len(_PUNCTUATION.findall(found[k].text)) for k in members]
+        ratios[:, members] = [[sum(lengths) / len(members)], [sum(marks) / len(members)]]
     padded = np.pad(ratios, ((0, 0), (1, 1)), mode="edge")
     smooth = sum(w * padded[:, k : k + len(found)] for k, w in enumerate(SMOOTHING))
-    fused = smooth[0] * smooth[1]
-    content = [found[k].path for k in np.flatnonzero(fused >= min(fused.std(), fused.max()))]
+    # Neighbours lower a block's ratio but don't raise it: a notice between paragraphs stays short.
+    fused = np.minimum(smooth[0] * smooth[1], ratios[0] * ratios[1])
+    # A path can hold both paragraphs and links; linked blocks count only on pages without others.
+    fused *= [2 * b.linked <= len(b.text) for b in found]
+    return (fused >= min(fused.std(), fused.max())).tolist()
+
+
+def _is_boilerplate(wrapper: Element, members: list[Block]) -> bool:
+    """Whether an element next to the content, without content itself, is a link list or a
+    notice."""
+    tags = {b.path[-1].tag for b in members}
+    if sum(b.links for b in members) > 1 and 2 * sum(b.linked for b in members) > sum(len(b.text) for b in members):
+        return wrapper.tag not in HEADINGS and "h1" not in tags
+    return wrapper.tag in GROUPS and HEADINGS.isdisjoint(tags) and any(_NOTICE.search(b.text) for b in members)
+
+
+def main_text(page: str | None) -> str:
+    """The article's blocks, one a line; '' if there is none."""
+    found = [b for b in blocks(page or "") if not any(e.tag in ASIDE or e.names for e in b.path)]
+    if not found:
+        return ""
+    content = _content(found)
+    articles = [[e.number for e in b.path if e.tag == "article"] for b in found]
+    size = [len(b.text) if c else 0 for b, c in zip(found, content, strict=True)]
+    if 2 * sum(n for n, a in zip(size, articles, strict=True) if not a) > sum(size):
+        # The main text isn't in an <article>, so those that link elsewhere are teasers.
+        teasers = {n for b, a in zip(found, articles, strict=True) if b.linked == len(b.text) for n in a}
+        content = [c and teasers.isdisjoint(a) for c, a in zip(content, articles, strict=True)]
+    holders = {e.number for b, c in zip(found, content, strict=True) if c for e in b.path}
+
+    # What is next to the content: the <article> or <main> that holds it, or else the
+    # element that holds all of it.
+    paths = [b.path for b, c in zip(found, content, strict=True) if c]
     depth = 0
-    while all(len(p) > depth + 1 and p[depth][1] == content[0][depth][1] for p in content):
+    while all(len(p) > depth + 1 and p[depth].number == paths[0][depth].number for p in paths):
         depth += 1
-    # A lone paragraph's heading stands beside it, so the last tag held in common is
-    # never the paragraph itself.
-    root = content[0][:depth]
-    if named:
-        tops = {next(n for tag, n, _ in p if tag in ("article", "main")) for p in content}
-        return "\n".join(b.text for b in found if any(n in tops for _, n, _ in b.path))
-    return "\n".join(b.text for b in found if b.path[:depth] == root)
+    root = paths[0][:depth]
+    named = {e.number for p in paths for e in p if e.tag in ("article", "main")}
+
+    wrappers: dict[Element, list[int]] = defaultdict(list)
+    keep = list(content)
+    for k, block in enumerate(found):
+        if content[k] or any(n not in holders for n in articles[k]):
+            continue
+        within = [e for e in block.path if e.number in named]
+        site_header = not within and any(e.tag == "header" and e.number not in holders for e in block.path)
+        if within or not named and block.path[: len(root)] == root and not site_header:
+            wrapper = next((e for e in block.path if e.number not in holders), None)
+            if wrapper is None:
+                keep[k] = True
+            else:
+                wrappers[wrapper].append(k)
+    for wrapper, members in wrappers.items():
+        if not _is_boilerplate(wrapper, [found[k] for k in members]):
+            for k in members:
+                keep[k] = True
+    return "\n".join(b.text for b, kept in zip(found, keep, strict=True) if kept)
 
 
 def page_text(page: Column) -> Column:

@@ -5,6 +5,13 @@ import pytest
 from fiberlens.llm import pages
 
 PARAGRAPHS = ["The river rose, slowly at first; then all at once.", "Nobody had seen it that high, not since the old bridge stood.", "Short one."]
+STORY = (
+    "<p>The river rose, slowly at first; then all at once, and the lower town was under water by noon.</p>"
+    "<p>Nobody had seen it that high, not since the old bridge stood, and few had thought to move their things.</p>"
+    "<p>By evening, the rain had stopped; the clean-up, people said, would take weeks, if not months.</p>"
+)
+STORY_TEXT = STORY[3:-4].replace("</p><p>", "\n")
+TEASERS = "<article><h3><a href='/b'>Another story</a></h3><p>A short teaser, no more.</p></article>" * 4
 
 
 @pytest.mark.parametrize("template", [
@@ -28,3 +35,16 @@ def test_odd_pages(spark):
     frame = spark.createDataFrame([(i, h, "u") for i, h in rows], "page_id long, html string, text string")
     got = dict(frame.select("page_id", pages.page_text(pages.F.col("html"))).collect())
     assert got == {1: "", 2: "", 3: "<", 4: "plain", 5: "deep", 6: "", 7: "x", 8: ""}
+
+
+@pytest.mark.parametrize("template", [
+    "<body><div><h1>A title</h1>{0}</div><div>{1}</div></body>",
+    "<body><main>{1}<div><h1>A title</h1>{0}</div></main></body>",
+    "<main><ul class=x1><li><a href=a>Home</a><li><a href=b>News, all</a></ul><h1>A title</h1>{0}<div class=x2><a href=c>One</a> <a href=d>Two</a></div></main>",
+    "<main><div class=x3><p>This site uses cookies.</p><p>Fine</p></div><h1>A title</h1>{0}<div>All rights reserved.</div></main>",
+    "<article><h1>A title</h1>{2}</article><div>{3}</div>",
+])
+def test_content_is_found_by_its_text_not_by_article_tags(template):
+    paragraphs = STORY.partition("</p>")
+    page = template.format(STORY, TEASERS, paragraphs[0] + paragraphs[1], paragraphs[2])
+    assert pages.main_text(page) == f"A title\n{STORY_TEXT}"
