@@ -23,14 +23,19 @@ from pyspark.sql import functions as F
 #: Elements whose content isn't text of the page.
 UNREAD = ("script", "style", "template", "noscript", "title", "textarea", "select", "iframe", "svg", "math", "object", "head")
 #: Elements that never hold article text.
-ASIDE = frozenset(("nav", "footer", "aside", "form", "button", "dialog", "menu"))
-#: Words in an element's class, id or role that mark something beside the article.
+ASIDE = frozenset(("nav", "footer", "aside", "button", "dialog", "menu"))
+#: Words in an element's class, id or role that mark something beside the article, unless
+#: the page's content stands in it.
 ASIDE_NAMES = frozenset((
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "cookie", "cookies", "disclaimer", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "notification", "popup", "promo", "recommended", "related", "replies", "respond", "share", "sharing", "sidebar", "social",
     "sponsor", "sponsored", "subscribe", "widget",
 ))
+#: First words of names that tell what an element has, not what it is, as in "with-sidebar".
+HAVING = frozenset(("no", "not", "with", "without", "has", "have"))
+#: Elements that hold the page or its article whatever their names.
+NEVER_ASIDE = frozenset(("html", "body", "main", "article"))
 #: Elements that end a line of text, those without content, and those a new block closes.
 BLOCKS = frozenset((
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
@@ -79,11 +84,14 @@ class Block(NamedTuple):
     linked: int
 
 
-def _aside_names(attributes: str) -> tuple[str, ...]:
-    found = []
+def _aside_names(tag: str, attributes: str) -> tuple[str, ...]:
+    if tag in NEVER_ASIDE:
+        return ()
+    found = ["<form>"] if tag == "form" else []
     if "=" in attributes:
         for name in " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split():
-            if not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", name)):
+            words = re.split(r"[^a-z]+", name)
+            if words[0] not in HAVING and not ASIDE_NAMES.isdisjoint(words):
                 found.append(name)
     return tuple(found)
 
@@ -139,7 +147,7 @@ def blocks(page: str) -> list[Block]:
             if "href" not in markup[4].lower():
                 continue
         number += 1
-        path.append(Element(tag, number, _aside_names(markup[4])))
+        path.append(Element(tag, number, _aside_names(tag, markup[4])))
     add(page[at:])
     end_block()
     return found
@@ -164,6 +172,27 @@ def _content(found: list[Block]) -> list[bool]:
     return (fused >= min(fused.std(), fused.max())).tolist()
 
 
+def _without_asides(found: list[Block]) -> list[Block]:
+    """The blocks outside elements whose names mark an aside. A name counts for nothing on
+    a page whose main content stands under it."""
+    under: dict[str, list[int]] = defaultdict(list)
+    for k, block in enumerate(found):
+        for name in {n for e in block.path for n in e.names}:
+            under[name].append(k)
+    if not under:
+        return found
+    content = _content(found)
+    size = [len(b.text) if c else 0 for b, c in zip(found, content, strict=True)]
+    plain = [k for k, b in enumerate(found) if not any(e.names for e in b.path)]
+    first = next((k for k in plain if content[k]), len(found))
+    # Comments can be longer than the article, but follow it; an advert is a block by itself.
+    void = {
+        name for name, held in under.items()
+        if 2 * sum(size[k] for k in held) > sum(size) and (not plain or len(held) > 1 and held[0] < first)
+    }
+    return [b for b in found if all(n in void for e in b.path for n in e.names)]
+
+
 def _is_boilerplate(wrapper: Element, members: list[Block]) -> bool:
     """Whether an element next to the content, without content itself, is a link list or a
     notice."""
@@ -175,7 +204,7 @@ def _is_boilerplate(wrapper: Element, members: list[Block]) -> bool:
 
 def main_text(page: str | None) -> str:
     """The article's blocks, one a line; '' if there is none."""
-    found = [b for b in blocks(page or "") if not any(e.tag in ASIDE or e.names for e in b.path)]
+    found = _without_asides([b for b in blocks(page or "") if not any(e.tag in ASIDE for e in b.path)])
     if not found:
         return ""
     content = _content(found)

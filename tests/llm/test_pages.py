@@ -48,3 +48,15 @@ def test_content_is_found_by_its_text_not_by_article_tags(template):
     paragraphs = STORY.partition("</p>")
     page = template.format(STORY, TEASERS, paragraphs[0] + paragraphs[1], paragraphs[2])
     assert pages.main_text(page) == f"A title\n{STORY_TEXT}"
+
+
+@pytest.mark.parametrize("template", [
+    "<body class='no-sidebar'><div><h1>A title</h1>{0}</div></body>",
+    "<html class=widget><body class=sidebar><main id=menu><article class='post comments'><h1>A title</h1>{0}</article></main>",
+    "<div class='content with-sidebar'><h1>A title</h1>{0}</div><div class=sidebar><p>Beside, as ever.</p></div>",
+    "<div class=sidebar-layout><h1>A title</h1>{0}<div class=sidebar><p>Beside, as ever.</p></div></div>",
+    "<article class='post has-comments'><h1>A title</h1>{0}<section class=comments>{0}{0}{0}</section></article>",
+    "<form action=x><div><h1>A title</h1>{0}</div></form>",
+])
+def test_names_do_not_hide_the_content(template):
+    assert pages.main_text(template.format(STORY)) == f"A title\n{STORY_TEXT}"
