@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Elements whose content isn't text of the page.
-UNREAD = ("script", "style", "template", "noscript", "title", "textarea", "select", "iframe", "svg", "math", "object", "head")
+UNREAD = ("script", "style", "template", "noscript", "title", "textarea", "select", "iframe", "svg", "math", "object")
 #: Elements that never hold article text.
 ASIDE = frozenset(("nav", "footer", "aside", "button", "dialog", "menu"))
 #: Words in an element's class, id or role that mark something beside the article, unless

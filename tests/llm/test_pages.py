@@ -60,3 +60,8 @@ def test_content_is_found_by_its_text_not_by_article_tags(template):
 ])
 def test_names_do_not_hide_the_content(template):
     assert pages.main_text(template.format(STORY)) == f"A title\n{STORY_TEXT}"
+
+
+@pytest.mark.parametrize("body", ["<body>", ""])
+def test_head_without_end_tag(body):
+    assert pages.main_text(f"<html><head><meta charset=utf-8><title>No</title><style>p</style>{body}<h1>A title</h1>{STORY}") == f"A title\n{STORY_TEXT}"
