@@ -217,12 +217,12 @@ def main_text(page: str | None) -> str:
     holders = {e.number for b, c in zip(found, content, strict=True) if c for e in b.path}
 
     # What is next to the content: the <article> or <main> that holds it, or else the
-    # element that holds all of it.
+    # element that holds all of it, and that one's neighbours.
     paths = [b.path for b, c in zip(found, content, strict=True) if c]
     depth = 0
     while all(len(p) > depth + 1 and p[depth].number == paths[0][depth].number for p in paths):
         depth += 1
-    root = paths[0][:depth]
+    root = paths[0][: max(depth - 1, 0)]
     named = {e.number for p in paths for e in p if e.tag in ("article", "main")}
 
     wrappers: dict[Element, list[int]] = defaultdict(list)
@@ -242,6 +242,12 @@ def main_text(page: str | None) -> str:
         if not _is_boilerplate(wrapper, [found[k] for k in members]):
             for k in members:
                 keep[k] = True
+
+    # A title can stand farther off.
+    first = content.index(True)
+    tags = [b.path[-1].tag if b.path else "" for b in found[:first]]
+    if "h1" in tags and not any(kept and tag in HEADINGS for kept, tag in zip(keep, tags, strict=False)):
+        keep[max(k for k, tag in enumerate(tags) if tag == "h1")] = True
     return "\n".join(b.text for b, kept in zip(found, keep, strict=True) if kept)
 
 

@@ -65,3 +65,12 @@ def test_names_do_not_hide_the_content(template):
 @pytest.mark.parametrize("body", ["<body>", ""])
 def test_head_without_end_tag(body):
     assert pages.main_text(f"<html><head><meta charset=utf-8><title>No</title><style>p</style>{body}<h1>A title</h1>{STORY}") == f"A title\n{STORY_TEXT}"
+
+
+@pytest.mark.parametrize("template", [
+    "<body><div><h1>A title</h1></div><div>{0}</div><ul><li>One<li>Two</ul><section><h2>End</h2><p>Bye.</p></section></body>",
+    "<body><div><div><h1>A title</h1></div></div><div><div>{0}</div><div><p>One</p><p>Two</p></div><div><h2>End</h2></div><div>Bye.</div></div></body>",
+    "<body><div><h1>A title</h1></div><article>{0}<ul><li>One<li>Two</ul><div><h2>End</h2><p>Bye.</p></div></article></body>",
+])
+def test_short_blocks_in_wrappers_of_their_own(template):
+    assert pages.main_text(template.format(STORY)) == f"A title\n{STORY_TEXT}\nOne\nTwo\nEnd\nBye."
