@@ -124,6 +124,12 @@ def _keyed_links(entries: DataFrame, distance: int, most: int | None) -> DataFra
 
         def runs(key: np.ndarray, prints: np.ndarray) -> Iterator[pa.RecordBatch]:
             nonlocal over
+            # What is left of a large key, however little.
+            if rest := int(np.searchsorted(key, over, "right")) if key[0] == over else 0:
+                yield rows(key[:rest], None, prints[:rest])
+                key, prints = key[rest:], prints[rest:]
+            if not len(key):
+                return
             first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
             length = np.diff(np.r_[first, len(key)])
             found = []
@@ -132,7 +138,7 @@ def _keyed_links(entries: DataFrame, distance: int, most: int | None) -> DataFra
             near = np.bitwise_count(prints[two] ^ prints[two + 1]) <= distance
             found.append(np.stack([prints[two[near]], prints[two[near] + 1]], axis=1))
             for at, n in zip(first[length > 2].tolist(), length[length > 2].tolist(), strict=True):
-                if key[at] == over or most and n > most:
+                if most and n > most:
                     over = key[at]
                     yield rows(key[at : at + n], None, prints[at : at + n])
                 else:

@@ -76,6 +76,23 @@ def test_links_connect_all_close_prints(spark, distance, most):
     assert group == expected_groups(ids, distance)
 
 
+@pytest.mark.parametrize("spilled", [1, 2, 3])
+def test_a_large_key_is_held_whole_across_batches(spark, spilled):
+    """Also the last few entries, when the next batch starts with them."""
+    rows = [(1, 1 << k) for k in range(10 + spilled)] + [(2, 0), (2, 1)]
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "10", "spark.sql.shuffle.partitions": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = simhash._keyed_links(spark.createDataFrame(rows, "key long, print long"), 3, 8).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r.held for r in found if r.held is not None) == [1 << k for k in range(10 + spilled)]
+    assert [{r.src, r.dst} for r in found if r.held is None] == [{0, 1}]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(empty).where(F.col("doc_id").isNotNull()).count() == 0
