@@ -85,13 +85,12 @@ def _cuts(low: int, high: int, parts: int) -> list[tuple[int, int]]:
     return list(zip(at[:-1], at[1:], strict=True))
 
 
-def _masks(distance: int) -> list[int]:
-    """For each key, the bits of a fingerprint that it keeps: a segment but one bit."""
-    return [
-        ((1 << high) - (1 << low)) & ~(1 << bit)
-        for low, high in _cuts(0, 64, distance // 2 + 1)
-        for bit in range(low, high)
-    ]
+def _keys(parts: list[tuple[int, int]], *more: Column) -> list[Column]:
+    """The keys of column ``print``: for each bit of each part, a hash of the bit's number,
+    the part's other bits and the columns ``more``."""
+    masks = {bit: ((1 << high) - (1 << low)) & ~(1 << bit) for low, high in parts for bit in range(low, high)}
+    signed = {bit: m - (1 << 64) if m >= 1 << 63 else m for bit, m in masks.items()}
+    return [F.xxhash64(F.lit(bit), F.col("print").bitwiseAND(F.lit(m)), *more) for bit, m in signed.items()]
 
 
 def _tree(prints: np.ndarray, distance: int) -> list[np.ndarray]:
@@ -165,28 +164,33 @@ def _keyed_links(entries: DataFrame, distance: int, most: int | None) -> DataFra
     return dealt.mapInArrow(link, "src long, dst long, held long")
 
 
-def _entries(prints: DataFrame, masks: list[int], *more: Column) -> DataFrame:
-    """An entry (key, print) per print and mask: the key hashes the mask's number, the
-    bits kept and the columns ``more``."""
-    signed = [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
-    keys = [F.xxhash64(F.lit(k), F.col("print").bitwiseAND(F.lit(m)), *more) for k, m in enumerate(signed)]
-    return prints.select("print", F.explode(F.array(*keys)).alias("key"))
+def _split(held: DataFrame, distance: int) -> DataFrame:
+    """Entries (key, print) that split the large keys of ``held`` (held_key, print).
+
+    A large key's fingerprints agree on a segment but one bit, so only halves of the other
+    segments can tell them apart. Of those, too, one differs by at most one bit between
+    close fingerprints."""
+    segments = _cuts(0, 64, distance // 2 + 1)
+    halves = _cuts(0, 64, 2 * len(segments))
+    # The bit that the key leaves out, found by making the fingerprint's keys again.
+    bit = F.array_position(F.array(*_keys(segments)), F.col("held_key")) - 1
+    keys = F.lit(None).cast("array<bigint>")
+    for low, high in segments:
+        others = [(a, b) for a, b in halves if b <= low or a >= high]
+        keys = F.when(F.col("bit").between(low, high - 1), F.array(*_keys(others, F.col("held_key"))).cast("array<bigint>")).otherwise(keys)
+    return held.withColumn("bit", bit).select("print", F.explode(keys).alias("key"))
 
 
 def links(prints: DataFrame, distance: int = DISTANCE, most: int = KEY_ENTRIES) -> DataFrame:
     """Links (src, dst) between the distinct longs of column ``print``: every two at most
     ``distance`` bits apart are connected by a chain of links that short."""
     checkpoint_root(prints.sparkSession)
-    found = _keyed_links(_entries(prints, _masks(distance)), distance, most).checkpoint()
-    # Fingerprints of a large key agree on a segment but one bit. Kept apart by quarters
-    # as well, at most 2 ** 17 differ within a key of three bits' distance.
+    entries = prints.select("print", F.explode(F.array(*_keys(_cuts(0, 64, distance // 2 + 1)))).alias("key"))
+    # With a single segment a key has two fingerprints at most, and nothing to split them on.
+    found = _keyed_links(entries, distance, max(most, 2)).checkpoint()
     held = found.where("held is not null").select(F.col("held").alias("print"), F.col("src").alias("held_key"))
-    quarters = [
-        ((1 << high) - (1 << low)) & ~(1 << bit)
-        for low, high in _cuts(0, 64, 2 * (distance // 2 + 1))
-        for bit in range(low, high)
-    ]
-    split = _keyed_links(_entries(held, quarters, F.col("held_key")), distance, None)
+    # At a distance of 3, a key has at most 2 ** 18 different fingerprints after the split.
+    split = _keyed_links(_split(held, distance), distance, None)
     return found.where("held is null").select("src", "dst").unionByName(split.select("src", "dst"))
 
 

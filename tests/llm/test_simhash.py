@@ -93,6 +93,19 @@ def test_a_large_key_is_held_whole_across_batches(spark, spilled):
     assert [{r.src, r.dst} for r in found if r.held is None] == [{0, 1}]
 
 
+@pytest.mark.parametrize("low", [0, 32])
+def test_a_large_key_is_split_on_bits_that_differ(spark, low):
+    """Fingerprints that share one half and differ in the other are dealt over many keys."""
+    rng = random.Random(low)
+    prints = [(rng.getrandbits(31) << (32 - low) | 5 << low,) for _ in range(300)]
+    frame = spark.createDataFrame(prints, "print long")
+    shared = simhash._keys([(low, low + 32)])[0]
+    entries = simhash._split(frame.withColumn("held_key", shared), 3)
+    sizes = [r["count"] for r in entries.groupBy("key").count().collect()]
+    assert sum(sizes) == 300 * 32
+    assert max(sizes) < 10
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(empty).where(F.col("doc_id").isNotNull()).count() == 0
