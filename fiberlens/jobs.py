@@ -12,11 +12,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fiberlens.plans import changes as ch
+from fiberlens.plans import coverage as co
 from fiberlens.plans import footprint as fp
 from fiberlens.plans import groups as gr
+from fiberlens.plans import history as hi
 from fiberlens.plans import imputation as im
 from fiberlens.plans import inventory as inv
 from fiberlens.plans import lookups as lk
+from fiberlens.plans import matching as ma
+from fiberlens.plans import propensity as pr
 from fiberlens.plans import publish as pub
 from fiberlens.plans import quality as qa
 from fiberlens.plans import reports as rp
@@ -450,6 +454,64 @@ def current_contracts_upsert(spark: SparkSession, base: str, location: str | Non
     return ch.current_contracts_upsert(spark, _src(spark, base).line_products, target)
 
 
+# ---------------------------------------------------------------------------------------
+# History
+
+
+def line_validity_periods(spark: SparkSession, base: str) -> DataFrame:
+    """From when to when each service line was at which premises."""
+    return hi.line_validity_periods(_src(spark, base).terminations)
+
+
+def contracts_at_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """What each occupied line had under contract at every inventory snapshot."""
+    s = _src(spark, base)
+    return hi.contracts_at_snapshot(s.terminations, s.line_products)
+
+
+# ---------------------------------------------------------------------------------------
+# Coverage
+
+
+def nearest_free_port(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """The nearest free port of each prospect premises that has none."""
+    s = _src(spark, base)
+    return co.nearest_free_port(s.terminations, s.premises_register, s.company_segments, as_date(as_of))
+
+
+def uncovered_companies_by_district(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Small and medium companies at addresses outside the network, per district."""
+    s = _src(spark, base)
+    return co.uncovered_companies_by_district(s.terminations, s.premises_register, s.company_segments, as_date(as_of))
+
+
+def next_build_addresses(spark: SparkSession, base: str, as_of: DateLike = None, k: int = 100) -> DataFrame:
+    """The ``k`` addresses outside the network that reach the most companies, best first."""
+    s = _src(spark, base)
+    return co.next_build_addresses(s.terminations, s.premises_register, s.company_segments, as_date(as_of), k)
+
+
+# ---------------------------------------------------------------------------------------
+# Matching
+
+
+def missed_prospects(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Prospects that the footprint lacks because an id or segment is spelt differently."""
+    s = _src(spark, base)
+    return ma.missed_prospects(s.terminations, s.premises_register, s.company_segments, as_date(as_of))
+
+
+def holder_segment_disagreement(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """Lines whose holder's segment differs from that of a company at their premises."""
+    s = _src(spark, base)
+    return ma.holder_segment_disagreement(s.terminations, s.premises_register, s.line_products, s.company_segments, as_date(as_of))
+
+
+def similar_company_names(spark: SparkSession, base: str, similarity: float = 0.8) -> DataFrame:
+    """Legal names that are nearly the same under different tax ids."""
+    return ma.similar_company_names(_src(spark, base).legal_names, similarity)
+
+
 # ---------------------------------------------------------------------------------------
 # Company groups
 
@@ -521,6 +583,30 @@ def publish_footprint_day(
     )
 
 
+def backfill_footprint_days(
+    spark: SparkSession, base: str | Sources, target: str | None = None, table: str | None = None, days: list[dt.date] | None = None
+) -> DataFrame:
+    """Store the footprint of every inventory snapshot as it stood that day (or of ``days``),
+    each in its own folder under ``target``, make them visible in the catalog table, and
+    report what each day holds.
+
+    A day that is already stored stays as it is, so a run that was stopped goes on with the
+    day it was at. Days that lack a monthly source aren't stored and show NULL."""
+    sources = _src(spark, base)
+    location = target or run_folder(spark, "footprint")
+    name = table or "footprint_" + location.rstrip("/").rsplit("-", 1)[-1]
+    stored = {}
+    for day in days or hi.snapshot_days(sources.terminations):
+        stored[day] = hi.is_stored(spark, location, day)
+        if not stored[day] and (then := hi.sources_as_of(sources, day)):
+            pub.write_daily_snapshot(daily_fiber_footprint(spark, then, day), location, day)
+            stored[day] = True
+    if any(stored.values()):
+        pub.register_external_table(spark, name, fp.FOOTPRINT_SCHEMA, location)
+        pub.recover_partitions(spark, name)
+    return hi.stored_day_counts(spark, location, stored)
+
+
 # ---------------------------------------------------------------------------------------
 # Segment prediction
 
@@ -535,3 +621,8 @@ def segment_model_quality(spark: SparkSession, base: str, as_of: DateLike = None
     """Held-out accuracy of the segment model against the most-frequent-label baseline."""
     s = _src(spark, base)
     return im.holdout_evaluation(s.product_holdings, s.company_segments, as_date(as_of))
+
+
+def fiber_propensity(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each company is to have fiber, judged by its other products."""
+    return pr.fiber_propensity(_src(spark, base).product_holdings)

@@ -24,7 +24,7 @@ from fiberlens.plans.oracle import (
     sql_int,
     sql_pad,
 )
-from fiberlens.rules import RIVAL_FLAGS
+from fiberlens.rules import HOLDING_COUNTS, RIVAL_FLAGS, SALES_ROLES
 from fiberlens.sources.snapshots import latest_snapshot
 from fiberlens.sources.tables import SOURCE_COLUMNS
 
@@ -132,19 +132,18 @@ def conflicting_lookup_keys(
     product_holdings: DataFrame,
     as_of: dt.date,
 ) -> DataFrame:
-    """Lookup keys with more than one distinct row; rows compare on all their columns
-    except the month or period that selects them."""
+    """Lookup keys with more than one distinct row. Rows are compared on the columns that
+    the footprint takes from the lookup, and on nothing else."""
     segments = run_month_segments(company_segments, as_of)
-    holdings = latest_snapshot(product_holdings, "period").drop("period")
-    rivals = run_month_rivals(rival_presence, as_of).drop("month")
-    rivals = rivals.withColumns(default_flags(*RIVAL_FLAGS))
+    holdings = latest_snapshot(product_holdings, "period")
+    rivals = run_month_rivals(rival_presence, as_of).withColumns(default_flags(*RIVAL_FLAGS))
     parts = [
-        _conflicts(segments, "segments", F.col("tax_id10"), [F.col(c) for c in segments.columns]),
-        _conflicts(legal_names, "names", F.col("tax_id10"), [F.col(c) for c in legal_names.columns]),
-        _conflicts(sales_portfolio, "portfolio", pad_tax_id("tax_id"), [F.col(c) for c in sales_portfolio.columns]),
-        _conflicts(holdings, "holdings", pad_tax_id("tax_id"), [F.col(c) for c in holdings.columns]),
-        _conflicts(build_projects, "projects", F.col("project_id"), [F.col(c) for c in build_projects.columns]),
-        _conflicts(rivals, "rivals", F.col("address_id"), [F.col(c) for c in rivals.columns]),
+        _conflicts(segments, "segments", F.col("tax_id10"), ["segment"]),
+        _conflicts(legal_names, "names", F.col("tax_id10"), ["legal_name"]),
+        _conflicts(sales_portfolio, "portfolio", pad_tax_id("tax_id"), [*SALES_ROLES]),
+        _conflicts(holdings, "holdings", pad_tax_id("tax_id"), [*HOLDING_COUNTS]),
+        _conflicts(build_projects, "projects", F.col("project_id"), ["rollout_status", "release_date"]),
+        _conflicts(rivals, "rivals", F.col("address_id"), [*RIVAL_FLAGS, "has_competitor"]),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -314,22 +313,22 @@ WITH rv AS (
   FROM rival_presence WHERE month = {RUN_MONTH}
 ),
 k AS (
-  SELECT 'segments' AS lookup, tax_id10 AS key_value, count(DISTINCT (tax_id10, segment)) AS n
+  SELECT 'segments' AS lookup, tax_id10 AS key_value, count(DISTINCT row(segment)) AS n
   FROM company_segments WHERE month = {RUN_MONTH} GROUP BY 2
   UNION ALL
-  SELECT 'names', tax_id10, count(DISTINCT (tax_id10, legal_name)) FROM legal_names GROUP BY 2
+  SELECT 'names', tax_id10, count(DISTINCT row(legal_name)) FROM legal_names GROUP BY 2
   UNION ALL
-  SELECT 'portfolio', {sql_pad('tax_id')}, count(DISTINCT (tax_id, parent_tax_id, manager,
+  SELECT 'portfolio', {sql_pad('tax_id')}, count(DISTINCT (manager,
          deputy_manager, sales_head, supervisor, account_executive)) FROM sales_portfolio GROUP BY 2
   UNION ALL
-  SELECT 'holdings', {sql_pad('tax_id')}, count(DISTINCT (tax_id, n_voice, n_mobile_broadband,
+  SELECT 'holdings', {sql_pad('tax_id')}, count(DISTINCT (n_voice, n_mobile_broadband,
          n_m2m, n_fixed_line, n_adsl, n_fiber, n_tv))
   FROM product_holdings WHERE period = {NEWEST_HOLDINGS_PERIOD} GROUP BY 2
   UNION ALL
-  SELECT 'projects', CAST(project_id AS VARCHAR), count(DISTINCT (project_id, rollout_status,
-         release_date, project_name)) FROM build_projects GROUP BY 2
+  SELECT 'projects', CAST(project_id AS VARCHAR), count(DISTINCT (rollout_status,
+         release_date)) FROM build_projects GROUP BY 2
   UNION ALL
-  SELECT 'rivals', CAST(address_id AS VARCHAR), count(DISTINCT (address_id, c1, c2, c3, c4, c5,
+  SELECT 'rivals', CAST(address_id AS VARCHAR), count(DISTINCT (c1, c2, c3, c4, c5,
          c6, c7, has_competitor)) FROM rv GROUP BY 2
 )
 SELECT lookup, key_value, n AS n_distinct_rows FROM k WHERE key_value IS NOT NULL AND n >= 2

@@ -146,6 +146,10 @@ class Sources:
             raise AttributeError(name)
         return self[name]
 
+    def read(self) -> dict[str, DataFrame]:
+        """The sources read or given so far."""
+        return dict(self._frames)
+
     def check_all(self) -> None:
         """Read every footprint source's schema and fail on a missing column."""
         for name in FOOTPRINT_SOURCES:
