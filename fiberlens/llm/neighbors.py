@@ -6,13 +6,16 @@ prefix lie together. A query descends to its longest match in every tree, then a
 ascend together to shorter prefixes until they hold enough candidates, which are scored
 exactly.
 
-Vectors are dealt into blocks of bounded size with a forest each, so every vector is
-indexed and a task holds one block. The stated query set is searched in every block, and
-the nearest of all blocks are kept.
+Vectors are dealt into blocks of bounded size, and each block's forest is built once, by
+the task that holds the block. The queries then pass through it in batches, so memory
+doesn't grow with their number. Every vector is indexed and sent to one task only; the
+stated query set is searched in every block, and the nearest of all blocks are kept.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +25,10 @@ from pyspark.sql.window import Window
 #: Trees of a forest, bits of a hash string, and the share of a block that a query's
 #: candidates, counted in every tree, add up to at least.
 TREES, HASH_BITS, CANDIDATE_SHARE = 40, 20, 0.8
-#: Vectors of a block, and queries searched in it at once.
-BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 2_000
+#: Vectors of a block.
+BLOCK_VECTORS = 20_000
+
+_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
 def usable(vector: Column) -> Column:
@@ -35,9 +40,9 @@ def usable(vector: Column) -> Column:
 class Forest:
     """Sorted hash strings of one block of vectors."""
 
-    def __init__(self, vectors: np.ndarray, center: np.ndarray, seed: int = 0) -> None:
+    def __init__(self, vectors: np.ndarray, seed: int = 0) -> None:
         rng = np.random.default_rng(seed)
-        self.center, self.vectors = center, vectors
+        self.center, self.vectors = vectors.mean(axis=0), vectors
         self.planes = rng.normal(size=(TREES, vectors.shape[1], HASH_BITS)).astype(np.float32)
         strings = [self.strings(vectors, tree) for tree in range(TREES)]
         self.order = [np.argsort(s, kind="stable") for s in strings]
@@ -64,55 +69,79 @@ class Forest:
             yield np.flatnonzero(held)
 
 
-def _matrix(vectors: pa.ChunkedArray, kind: type) -> np.ndarray:
-    flat = vectors.combine_chunks().flatten().to_numpy()
-    return flat.astype(kind).reshape(len(vectors), -1)
-
-
-def nearest(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+
+
+class _Block:
+    """A block's vectors with their forest, and the search for a batch of queries in it."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, share: float) -> None:
+        self.ids, self.exact, self.rough, self.share = ids, vectors, vectors.astype(np.float32), share
+        self.forest = Forest(self.rough) if share < 1 else None
+
+    def nearest(self, query_ids: np.ndarray, wanted: np.ndarray, k: int) -> pa.RecordBatch:
+        rough = wanted.astype(np.float32)
+        everything = np.arange(len(self.ids))
+        least = max(int(self.share * len(self.ids)), 2 * TREES * (k + 1))
+        candidates = self.forest.candidates(rough, least) if self.forest else (everything for _ in query_ids)
+        margin = 1e-5 * np.sqrt((self.exact**2).sum(axis=1).max() * (wanted**2).sum(axis=1))
+        out = []
+        for q, found in enumerate(candidates):
+            found = found[self.ids[found] != query_ids[q]]
+            if len(found) > k:
+                near = self.rough[found] @ rough[q]
+                found = found[near >= np.partition(near, -k)[-k] - margin[q]]
+            # Summed row by row, so that equal vectors have equal scores wherever they stand.
+            score = (self.exact[found] * wanted[q]).sum(axis=1)
+            best = np.lexsort((self.ids[found], -score))[:k]
+            out.append((np.full(len(best), query_ids[q]), self.ids[found[best]], score[best]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], schema=_FOUND)
+
+
+def _search(k: int, share: float):
+    """Reads blocks in turn, each one's vectors before the queries."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, block = None, [], None
+        for batch in batches:
+            keys = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("length", "block", "is_query")])
+            cuts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0), True]) if len(batch) else []
+            for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+                ids, vectors = batch["id"].slice(begin, end - begin).to_numpy(), _matrix(batch["embedding"].slice(begin, end - begin))
+                *key, is_query = keys[:, begin].tolist()
+                if key != current:
+                    current, held, block = key, [], None
+                if not is_query:
+                    held.append((ids, vectors))
+                elif held:
+                    block = block or _Block(*(np.concatenate(c) for c in zip(*held, strict=True)), share)
+                    yield block.nearest(ids, vectors, k)
+
+    return search
+
+
+def nearest(vectors: DataFrame, queries: Column, k: int, share: float = CANDIDATE_SHARE) -> DataFrame:
     """The ``k`` nearest found of each row of ``vectors`` (vec_id, embedding) for which
     ``queries`` holds: query_id, rank from 1, vec_id and score, the inner product in double
-    precision. A row isn't its own neighbour; ties go to the smaller vec_id. Vectors that
-    aren't ``usable``, or without id, take no part. All must have one length."""
-    known = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), "embedding")
-    wanted = known.where(queries).withColumnRenamed("vec_id", "query_id").dropDuplicates(["query_id"])
+    precision. A row isn't its own neighbour; ties go to the smaller vec_id. Candidates are at
+    least ``share`` of a block, counted in every tree; with a share of 1 the search is exact.
+
+    Vectors that aren't ``usable``, or without id, take no part. Of rows with the same vec_id
+    only the smallest vector counts. Vectors are compared with those of their own length."""
+    known = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
+    known = known.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
     # Of equal vectors only the first ids can be among the nearest.
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    index = known.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
-    means = known.select(F.posexplode("embedding")).groupBy("pos").agg(F.avg("col").alias("mean"), F.count("*").alias("n")).orderBy("pos").collect()
-    center = np.array([m["mean"] for m in means], np.float32)
-    n, n_queries = (means[0]["n"] if means else 0), wanted.count()
-    blocks, query_blocks = max(1, -(-n // BLOCK_VECTORS)), max(1, -(-n_queries // BLOCK_QUERIES))
-
-    def search(block: pa.Table, asked: pa.Table) -> pa.Table:
-        out = {"query_id": [], "vec_id": [], "score": []}
-        if len(block) and len(asked):
-            exact, wanted = _matrix(block["embedding"], np.float64), _matrix(asked["embedding"], np.float64)
-            ids, query_ids = block["vec_id"].to_numpy(), asked["query_id"].to_numpy()
-            rough = exact.astype(np.float32)
-            forest = Forest(rough, center)
-            margin = 1e-5 * np.sqrt((exact**2).sum(axis=1).max() * (wanted**2).sum(axis=1))
-            least = max(int(CANDIDATE_SHARE * len(block)), 2 * TREES * (k + 1))
-            for q, found in enumerate(forest.candidates(wanted.astype(np.float32), least)):
-                found = found[ids[found] != query_ids[q]]
-                near = rough[found] @ wanted[q].astype(np.float32)
-                if len(found) > k:
-                    found = found[near >= np.partition(near, -k)[-k] - margin[q]]
-                score = exact[found] @ wanted[q]
-                best = np.lexsort((ids[found], -score))[:k]
-                out["query_id"].append(np.full(len(best), query_ids[q]))
-                out["vec_id"].append(ids[found[best]])
-                out["score"].append(score[best])
-        kinds = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
-        return pa.table({c: pa.array(np.concatenate(v) if v else [], kinds[c]) for c, v in out.items()})
-
-    def dealt(rows: DataFrame, key: str, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        number = F.pmod(F.xxhash64(key), F.lit(n_own)).cast("int").alias(own)
-        return rows.select("*", number, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
-
-    rows = dealt(index, "vec_id", "block", blocks, "part", query_blocks).groupBy("block", "part")
-    asked = dealt(wanted, "query_id", "part", query_blocks, "block", blocks).groupBy("block", "part")
-    found = rows.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score double")
+    index = known.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    blocks = max(1, -(-known.count() // BLOCK_VECTORS))
+    key = (F.size("embedding").alias("length"), "embedding")
+    rows = index.select(F.col("vec_id").alias("id"), *key, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("is_query"))
+    asked = known.where(queries).select(
+        F.col("vec_id").alias("id"), *key, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("is_query")
+    )
+    dealt = rows.unionByName(asked).repartition("length", "block").sortWithinPartitions("length", "block", "is_query")
+    found = dealt.mapInArrow(_search(k, share), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

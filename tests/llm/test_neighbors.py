@@ -43,6 +43,30 @@ def test_odd_vectors_and_ties(spark):
     assert [(r.query_id, r["rank"], r.vec_id) for r in found] == want
 
 
+def test_repeated_rows_do_not_hide_neighbours(spark):
+    rows = [(20, [1.0, 0.0])] * 30 + [(25, [1.0, 0.0]), (3, [0.5, 0.5]), (4, [0.25, 0.0]), (5, [0.1, 0.1]), (5, [9.0, 9.0])]
+    found = neighbors.nearest(frame(spark, rows), F.col("vec_id") == 20, 3).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(25, 1.0), (3, 0.5), (4, 0.25)]
+
+
+def test_exact_search_over_blocks_batches_and_lengths(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "BLOCK_VECTORS", 70)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "9")
+    rng = np.random.default_rng(2)
+    vectors = np.round(rng.normal(size=(300, 7)), 1).astype(np.float32)
+    short = np.round(rng.normal(size=(40, 3)), 1).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate([*vectors, *short])]
+    found = neighbors.nearest(frame(spark, rows), F.col("vec_id") % 10 == 0, 20, share=1.0).orderBy("query_id", "rank").collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = {}
+    for r in found:
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for q in range(0, 340, 10):
+        ids, same = (np.arange(300), vectors) if q < 300 else (np.arange(300, 340), short)
+        score = (same.astype(float) * same[q - ids[0]].astype(float)).sum(axis=1)
+        assert got[q] == [int(i) for i in ids[np.lexsort((ids, -score))] if i != q][:20]
+
+
 def test_few_and_no_vectors(spark):
     two = frame(spark, [(1, [1.0]), (2, [2.0])])
     assert [(r.query_id, r.vec_id) for r in neighbors.nearest(two, F.col("vec_id") == 1, 20).collect()] == [(1, 2)]
