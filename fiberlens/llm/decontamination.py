@@ -2,7 +2,7 @@
 
 Both sides are lower-cased (A-Z) and cut into words of letters, digits and non-ASCII
 characters. Every window of ``WINDOW_WORDS`` words of a benchmark item goes into a hash
-set of fixed size, which every task gets; an item of fewer words is one window as a
+set, which every task gets; an item of fewer words is one window as a
 whole. Documents are scanned window by window against the set, inside their row, and
 only windows that it holds are joined with the benchmark on their words, which verifies
 them.
@@ -17,9 +17,13 @@ from fiberlens.workspace import checkpoint_root
 
 #: Words of a benchmark window.
 WINDOW_WORDS = 10
-#: Slots of the hash set, a byte each; a window takes two. A fuller set lets more windows
-#: through to the join.
-SLOTS = 1 << 18
+#: Slots of the hash set, a byte each; a window takes two. There are about 16 slots for each
+#: window of the benchmark, between these bounds. A fuller set only lets more windows through
+#: to the join.
+LEAST_SLOTS, MOST_SLOTS = 1 << 18, 1 << 26
+#: Documents with hits whose ids are sent to every task. If there are more, all documents are
+#: shuffled instead.
+FEW_HITS = 1_000_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -33,20 +37,19 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, _GAP), "")
 
 
-def _slots(hashes: Column) -> list[Column]:
-    """Two slots of a window, given its words' hashes."""
-    return [F.pmod(F.xxhash64(hashes, F.lit(k)), F.lit(SLOTS)).cast("int") for k in range(2)]
+def _slots(hashes: Column, n: int) -> list[Column]:
+    """Two of ``n`` slots for a window, given its words' hashes."""
+    return [F.pmod(F.xxhash64(hashes, F.lit(k)), F.lit(n)).cast("int") for k in range(2)]
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """Every different window of the items (item_id, text): its words, size and slots, and
-    the ids of the items that have it. Items without words have none."""
+    """Every different window of the items (item_id, text): its words and size, and the ids of
+    the items that have it. Items without words have none."""
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
     items = items.withColumn("size", F.least(F.size("words"), F.lit(size)))
     starts = F.explode(F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)).alias("at")
     runs = items.select("item_id", "size", "words", starts).select("item_id", "size", F.expr("slice(words, at, size)").alias("window"))
-    slots = F.array(*_slots(F.transform("window", lambda w: F.xxhash64(w)))).alias("slots")
-    return runs.groupBy("size", "window").agg(F.collect_set("item_id").alias("items")).select("*", slots)
+    return runs.groupBy("size", "window").agg(F.collect_set("item_id").alias("items"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -56,15 +59,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
     one, apart. A null text has no words; an item without id marks words but isn't listed."""
     checkpoint_root(docs.sparkSession)
     windows = benchmark_windows(benchmark, size).checkpoint()
-    slots, sizes = bytearray(SLOTS), set()
-    for row in windows.select("size", F.explode("slots").alias("slot")).distinct().toLocalIterator():
+    n_slots = min(max(1 << (16 * windows.count()).bit_length(), LEAST_SLOTS), MOST_SLOTS)
+    slots, sizes = bytearray(n_slots), set()
+    taken = F.array(*_slots(F.transform("window", lambda w: F.xxhash64(w)), n_slots))
+    for row in windows.select("size", F.explode(taken).alias("slot")).distinct().toLocalIterator():
         slots[row["slot"]] = 1
         sizes.add(row["size"])
     known = F.lit(bytes(slots))
 
     def candidates(n: int) -> Column:
         def held(at: Column) -> Column:
-            one, other = (F.substring(known, slot + 1, F.lit(1)) == F.lit(b"\x01") for slot in _slots(F.slice("hashes", at, n)))
+            one, other = (F.substring(known, slot + 1, F.lit(1)) == F.lit(b"\x01") for slot in _slots(F.slice("hashes", at, n), n_slots))
             return one & other
 
         starts = F.when(F.size("hashes") >= n, F.filter(F.sequence(F.lit(1), F.size("hashes") - n + 1), held))
@@ -102,7 +107,8 @@ def _hashed(docs: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without those that hold a benchmark window."""
-    hit = contamination(docs, benchmark, size).where(F.size("hit_words") > 0)
+    hit = contamination(docs, benchmark, size).where(F.size("hit_words") > 0).select("doc_id", "text_hash").distinct().checkpoint()
+    hit = F.broadcast(hit) if hit.count() <= FEW_HITS else hit
     return _hashed(docs).alias("docs").join(hit.alias("hit"), _same_row("docs", "hit"), "left_anti").select("doc.*")
 
 

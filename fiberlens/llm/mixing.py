@@ -12,6 +12,7 @@ the steps.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ from fiberlens.workspace import checkpoint_root
 BUCKETS, LABELLED_SAMPLE, EVIDENCE_WORDS = 1 << 15, 10_000, 50
 #: Probabilities are rounded to multiples of 1 / STEPS.
 STEPS = 100
+#: A miss that is worth a warning, as a share of all tokens.
+MENTIONED_GAP = 0.001
 #: Shares of the mixed corpus by language: smaller languages are read more than once.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 
@@ -88,16 +91,17 @@ def membership(text: Column, model: np.ndarray) -> Column:
     return judge(text)
 
 
-def fit_rates(groups: DataFrame, targets: np.ndarray, tolerance: float = 1e-4, most_steps: int = 200) -> list[list[float]]:
+def fit_rates(groups: DataFrame, targets: np.ndarray, tolerance: float = 1e-4) -> tuple[list[list[float]], float]:
     """Steps after which the rates of ``groups`` (shares, n_tokens) give the domains the
-    expected tokens ``targets``: see ``rate``. Ends when every domain is within
-    ``tolerance`` of its target, or no rates come closer."""
+    expected tokens ``targets``, see ``rate``; and the largest gap that is left, as a share
+    of all tokens. Ends when every domain is within ``tolerance`` of its target, or no rates
+    come closer."""
     d = len(targets)
     share = [F.get("shares", F.lit(k)) / float(STEPS) for k in range(d)]
     tokens = F.col("n_tokens").cast("double")
     moments = groups.agg(*(F.sum(tokens * share[j] * share[k]) for j in range(d) for k in range(d)), F.sum(tokens)).first()
     if not moments[-1]:
-        return []
+        return [], 0.0
     # Errors are weighed by the inverse of each domain's size, which makes small domains
     # converge as fast as large ones, and steps are as long as the curvature allows.
     gram = np.array(moments[:-1]).reshape(d, d)
@@ -106,15 +110,14 @@ def fit_rates(groups: DataFrame, targets: np.ndarray, tolerance: float = 1e-4, m
     step = 1 / np.linalg.eigvalsh(root[:, None] * gram * root).max()
     steps: list[list[float]] = []
     last = np.inf
-    while len(steps) < most_steps:
+    while True:
         now = groups.agg(*(F.sum(tokens * s * rate(F.col("shares"), steps)) for s in share)).first()
         error = np.array(now) - targets
         worst = np.abs(error / np.maximum(targets, 1)).max()
         if worst <= tolerance or abs(last - worst) < tolerance / 100:
-            break
+            return steps, float(np.abs(error).max() / max(targets.sum(), 1))
         last = worst
         steps.append((step * weight * error / STEPS).tolist())
-    return steps
 
 
 def rate(shares: Column, steps: list[list[float]]) -> Column:
@@ -129,13 +132,17 @@ def rate(shares: Column, steps: list[list[float]]) -> Column:
     return F.aggregate(moves, F.lit(1.0), moved)
 
 
-def mix(docs: DataFrame, model: np.ndarray, weights: list[float], total: float | None = None, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame, model: np.ndarray, weights: list[float], total: float | None = None, seed: int = 0, most_gap: float | None = None
+) -> DataFrame:
     """``docs`` with columns n_tokens, shares (probabilities of the domains), rate, and copies:
     how often to read the document, its rate rounded up or down at random so that the
     expected number is the rate. Columns of these names are replaced.
 
     Domains get ``weights`` of ``total`` expected tokens; by default the total is just
-    over the least at which no domain has to lose tokens."""
+    over the least at which no domain has to lose tokens. Where no rates meet the targets, for
+    example because a domain has no documents, the nearest mixture is taken, with a warning;
+    if it misses one by over ``most_gap`` of all tokens, a ValueError tells the gap."""
     checkpoint_root(docs.sparkSession)
     judged = docs.withColumn("_membership", membership(F.col("text"), model))
     judged = judged.select(
@@ -147,7 +154,12 @@ def mix(docs: DataFrame, model: np.ndarray, weights: list[float], total: float |
     now, weight = np.array([n or 0 for n in now], float), np.array(weights, float) / sum(weights)
     if total is None:
         total = 1.01 * max((n / w for n, w in zip(now, weight, strict=True) if w > 0), default=0)
-    steps = fit_rates(groups, total * weight)
+    steps, gap = fit_rates(groups, total * weight)
+    if gap > MENTIONED_GAP:
+        missed = f"the nearest mixture misses a target by {gap:.2%} of all tokens"
+        if most_gap is not None and gap > most_gap:
+            raise ValueError(missed)
+        warnings.warn(missed, stacklevel=2)
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     rated = judged.withColumn("rate", F.round(rate(F.col("shares"), steps), 6))
     return rated.withColumn("copies", F.floor(F.col("rate") + drawn).cast("int"))

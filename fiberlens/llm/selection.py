@@ -58,7 +58,8 @@ def log_ratios(docs: DataFrame, target: np.ndarray, smoothing: float = 30.0) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
-            wanted = np.isin(batch["doc_id"].fill_null(-1).to_numpy(zero_copy_only=False), target)
+            ids = batch["doc_id"]
+            wanted = np.isin(ids.fill_null(0).to_numpy(), target) & ids.is_valid().to_numpy(zero_copy_only=False)
             for begin, texts in textscan.slices(batch["text"]):
                 bucket, text, _ = _ngrams(texts)
                 found[0] += np.bincount(bucket, minlength=BUCKETS)

@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiberlens.llm import textscan
+from fiberlens.workspace import checkpoint_root
 
-#: Feature buckets, and most labelled documents of each class that the model is fitted on.
-BUCKETS, CLASS_SAMPLE = 1 << 20, 4000
+#: Feature buckets, and most labelled documents of each class, and sentences with identity
+#: terms, that the model is fitted on.
+BUCKETS, CLASS_SAMPLE, SENTENCE_SAMPLE = 1 << 20, 4000, 20_000
 #: Lengths of word beginnings, in bytes, that are features beside whole words.
 BEGINNINGS = (4, 5, 6)
 #: Documents with at least this score are predicted toxic.
@@ -73,9 +75,13 @@ class Model(NamedTuple):
     bias: float
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, most: int = CLASS_SAMPLE) -> DataFrame:
+def training_rows(
+    docs: DataFrame, labels: DataFrame, most: int = CLASS_SAMPLE, most_sentences: int = SENTENCE_SAMPLE
+) -> DataFrame:
     """(toxic, features, swapped features) of at most ``most`` documents of each class, and of
-    each sentence of theirs that has an identity term, with a null toxic."""
+    at most ``most_sentences`` of their sentences that have an identity term, with a null
+    toxic. Samples are chosen by a hash; repeated documents and sentences count once."""
+    checkpoint_root(docs.sparkSession)
     order = F.xxhash64("doc_id")
     known = labels.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "toxic")
     chosen = {
@@ -87,8 +93,8 @@ def training_rows(docs: DataFrame, labels: DataFrame, most: int = CLASS_SAMPLE)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].fill_null(-1).to_numpy(zero_copy_only=False)
-            for k in np.flatnonzero(np.isin(ids, wanted)):
+            ids = batch["doc_id"].fill_null(0).to_numpy()
+            for k in np.flatnonzero(np.isin(ids, wanted) & batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)):
                 text = batch["text"][int(k)].as_py() or ""
                 rows = [(int(ids[k] in toxic), _feature_set(text), None)]
                 for sentence in _SENTENCE.findall(text):
@@ -98,7 +104,14 @@ def training_rows(docs: DataFrame, labels: DataFrame, most: int = CLASS_SAMPLE)
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["toxic", "features", "swapped"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(extract, "toxic int, features array<long>, swapped array<long>")
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(extract, "toxic int, features array<long>, swapped array<long>")
+    found = found.distinct().checkpoint()
+
+    def sample(rows: DataFrame, n: int) -> DataFrame:
+        return rows.orderBy(F.xxhash64("features"), "features", "swapped").limit(n)
+
+    parts = [sample(found.where(F.col("toxic") == value), most) for value in (0, 1)]
+    return parts[0].unionByName(parts[1]).unionByName(sample(found.where("toxic is null"), most_sentences))
 
 
 def _flat(lists: list[np.ndarray], number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

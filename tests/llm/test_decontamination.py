@@ -47,6 +47,18 @@ def test_matches_plain_version(spark):
         assert plain_words(r.text) == left and (r.text == original or got[r.doc_id][1])
 
 
+def test_many_windows_and_many_hits(spark, monkeypatch):
+    """A full hash set, and more hits than are sent to every task, change nothing."""
+    words = [f"w{k}" for k in range(3000)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = spark.createDataFrame([(k, " ".join(words[k : k + 9 + k % 2])) for k in range(0, 2900)], "doc_id long, text string")
+    for bound in (1, 1 << 26):
+        monkeypatch.setattr(decontamination, "LEAST_SLOTS", min(bound, 1 << 10))
+        monkeypatch.setattr(decontamination, "MOST_SLOTS", max(bound, 1 << 10))
+        monkeypatch.setattr(decontamination, "FEW_HITS", bound)
+        assert {r.doc_id for r in decontamination.clean_documents(docs, benchmark).collect()} == set(range(0, 2900, 2))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

@@ -38,6 +38,15 @@ def test_expected_tokens_match_targets(corpus, weights):
     assert np.mean(right) > 0.9
 
 
+def test_a_missed_target_is_told(corpus):
+    model = mixing.learn_domains(corpus, ["a", "b", "c"])
+    only_a = corpus.where("doc_id < 600 and domain = 'a' and text not rlike 'one|two|three'")
+    with pytest.warns(UserWarning, match="misses a target"):
+        assert mixing.mix(only_a, model, [1, 1, 1]).count() == only_a.count()
+    with pytest.raises(ValueError, match="misses a target by 3"):
+        mixing.mix(only_a, model, [1, 1, 1], most_gap=0.1)
+
+
 def test_zero_share_and_empty_table(corpus):
     model = mixing.learn_domains(corpus, ["a", "b", "c"])
     rows = mixing.mix(corpus, model, [0.5, 0.5, 0.0], total=5000.0).collect()

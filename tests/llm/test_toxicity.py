@@ -31,6 +31,21 @@ def test_toxic_texts_and_neutral_mentions(spark):
     assert scores[2000] == scores[2001] < 0.5 and scores[2002] < 0.5 < scores[2003]
 
 
+def test_training_rows_are_bounded(spark):
+    texts = ["Women walk.", "Women walk home. Men too.", "Paper."]
+    rows = [(1, texts[0])] * 50 + [(1, texts[1]), (2, texts[2]), (None, "lunch"), (3, "seven")] + [(4, f"Women say {k}.") for k in range(30)]
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, 1), (2, 0), (4, 0)], "doc_id long, toxic int")
+    every = toxicity.training_rows(docs, labels).collect()
+    assert [sum(r.toxic == k for r in every) for k in (0, 1, None)] == [31, 2, 33]
+    few = toxicity.training_rows(docs, labels, 3, 5).collect()
+    assert [sum(r.toxic == k for r in few) for k in (0, 1, None)] == [3, 2, 5]
+
+
+def test_a_missing_id_is_no_id(spark):
+    docs = spark.createDataFrame([(-1, "scum"), (None, "paper"), (0, "lunch")], "doc_id long, text string")
+    assert toxicity.training_rows(docs, spark.createDataFrame([(-1, 1)], "doc_id long, toxic int")).count() == 1
+
+
 def test_swaps():
     assert toxicity.swapped("Women, MEN and womenfolk") == "men, women and womenfolk"
 
