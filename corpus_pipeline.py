@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from fiberlens.llm import decontamination, mixing, selection, simhash, tokenfiles
 from fiberlens.workspace import run_folder
 
+#: Copies of a document that are made from one row at a time.
+COPIES_AT_ONCE = 1000
+
 
 def _beside(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that a stage needs, and whole rows as column doc, so that columns which
@@ -40,7 +43,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 def mix_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents as often as the language shares ask for; copies keep their doc_id."""
     mixed = mixing.mixed_to_languages(_beside(docs, "doc_id", "text", "lang"), spark.read.parquet(f"{base}/labels.parquet"))
-    return mixed.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
+    # In runs of bounded length, as the only document of a language may be needed very often.
+    begun = mixed.where("copies > 0").select("doc", "copies", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_AT_ONCE))).alias("begin"))
+    run_length = F.least(F.col("copies") - F.col("begin"), F.lit(COPIES_AT_ONCE))
+    return begun.select("doc", F.explode(F.array_repeat(F.lit(0), run_length))).select("doc.*")
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
