@@ -1,5 +1,7 @@
 """Main text of pages whose article is known. All page text is made up."""
 
+import time
+
 import pytest
 
 from fiberlens.llm import pages
@@ -74,3 +76,35 @@ def test_head_without_end_tag(body):
 ])
 def test_short_blocks_in_wrappers_of_their_own(template):
     assert pages.main_text(template.format(STORY)) == f"A title\n{STORY_TEXT}\nOne\nTwo\nEnd\nBye."
+
+
+@pytest.mark.parametrize("piece,text", [
+    ("<section class='social-history'><p>The river, once, fed the mills; they are gone.</p></section>", "The river, once, fed the mills; they are gone."),
+    ("<table class=share-prices><tr><td>Mill stock</td></tr></table>", "Mill stock"),
+    ("<div>The old contract, with all rights reserved to the town, was void.</div>", "The old contract, with all rights reserved to the town, was void."),
+    ("<p title=it's>Quoted.</p>", "Quoted."),
+    ("<p data-x='a>b' data-y=\"c'>d\">Marked.</p>", "Marked."),
+])
+def test_article_keeps_its_own_parts(piece, text):
+    page = f"<body><nav>Home</nav><article><h1>A title</h1>{STORY}{piece}</article><footer>Us</footer></body>"
+    assert pages.main_text(page) == f"A title\n{STORY_TEXT}\n{text}"
+
+
+@pytest.mark.parametrize("template", [
+    "<main><h1>A title</h1>{0}<div id=discussion>{0}</div></main>",
+    "<main><h1>A title</h1>{0}<div id=x9><h3>3 Comments</h3>{0}{0}</div></main>",
+    "<body><a href=#main>Skip to content</a><main><h1>A title</h1>{0}<div>Contact us. Imprint.</div></main></body>",
+    "<body><div><a href=#c>Skip to content</a></div><div id=c><h1>A title</h1>{0}</div><div>Contact us. Imprint.</div></body>",
+    "<main><h1>A title</h1>{0}<div>We care about your privacy and keep no data.</div></main>",
+])
+def test_unnamed_boilerplate(template):
+    assert pages.main_text(template.format(STORY)) == f"A title\n{STORY_TEXT}"
+
+
+@pytest.mark.parametrize("page", [
+    "<b>x" * 250_000, "<div>x" * 150_000, "<a x=\">\"" * 100_000, "<p '" * 200_000, "<div class=ad>x" * 60_000, "<b><div>" + "<i>x" * 100_000 + "</b>" * 100_000, "<a " * 300_000,
+])
+def test_time_grows_with_length_only(page):
+    begin = time.process_time()
+    pages.main_text(page)
+    assert time.process_time() - begin < 30
