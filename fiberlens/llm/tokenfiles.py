@@ -28,8 +28,8 @@ from fiberlens.workspace import run_folder
 
 #: Longest code, and tokens between stored positions.
 CODE_BITS, BLOCK_TOKENS = 20, 256
-#: Different words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+#: Bytes that a Python worker uses to remember the ids of words, about.
+REMEMBERED_BYTES = 100_000_000
 #: Name of the default tokenizer in the folder TOKENIZER_DIR, and the id that ends a document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 
@@ -65,6 +65,7 @@ class _Known(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = _byte_letters()
+        self.bytes = 0
 
     def __missing__(self, stretch: str) -> bytes:
         word = self.WORD.fullmatch(stretch)
@@ -77,6 +78,7 @@ class _Known(dict):
         else:
             ids = self.whole(stretch)
         self[stretch] = ids
+        self.bytes += 200 + 2 * len(stretch) + len(ids)
         return ids
 
     def whole(self, text: str) -> bytes:
@@ -91,10 +93,12 @@ class _Encoder:
 
     def ids(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by ``end_id``, and their number for each text."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        known, end = self.known.__getitem__, np.array([end_id], "<u4").tobytes()
-        out = [b"".join(map(known, text.replace("\n", " ").split(" "))) + end for text in texts]
+        known, end, out = self.known.__getitem__, np.array([end_id], "<u4").tobytes(), []
+        for text in texts:
+            if self.known.bytes > REMEMBERED_BYTES:
+                self.known.clear()
+                self.known.bytes = 0
+            out.append(b"".join(map(known, text.replace("\n", " ").split(" "))) + end)
         return np.frombuffer(b"".join(out), "<u4"), np.array([len(o) // 4 for o in out], np.int64)
 
 
