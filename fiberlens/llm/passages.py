@@ -30,6 +30,8 @@ from fiberlens.workspace import checkpoint_root
 
 #: Words of a window, and of the parts compared first.
 WINDOW_WORDS, FIRST_WORDS = 13, 7
+#: Text of a pack, about.
+PACK_BYTES = 2 << 20
 #: Values that are compared in one group, on average.
 GROUP_VALUES = 1_000_000
 
@@ -63,7 +65,7 @@ def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for begin, texts in textscan.slices(batch["text"].cast(pa.string())):
             held.append(pa.RecordBatch.from_arrays([batch["doc_id"].slice(begin, len(texts)), texts], schema=_PACK))
             size += texts.nbytes
-            if size >= textscan.SLICE_BYTES // 2:
+            if size >= PACK_BYTES:
                 yield packed()
                 held, number, size = [], number + 1, 0
     if held:

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 #: Texts are scanned in slices of about this many bytes, which bounds a task's memory;
 #: a longer text makes a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
 
 _M1 = np.uint64(0x9E3779B97F4A7C15)
 _M2 = np.uint64(0xC2B2AE3D27D4EB4F)
