@@ -10,8 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fiberlens.plans import changes as ch
+from fiberlens.plans import companies as cm
 from fiberlens.plans import coverage as co
 from fiberlens.plans import footprint as fp
 from fiberlens.plans import groups as gr
@@ -512,6 +514,18 @@ def similar_company_names(spark: SparkSession, base: str, similarity: float = 0.
     return ma.similar_company_names(_src(spark, base).legal_names, similarity)
 
 
+def company_master(spark: SparkSession, base: str, rejects: str | None = None, as_of: DateLike = None) -> DataFrame:
+    """One record for each company with a valid tax id, however it is spelt. Ids that aren't
+    valid are stored in the folder ``rejects`` (by default a new one under the session's
+    checkpoint directory) with their source table."""
+    sources = _src(spark, base)
+    ids = cm.stored_ids(sources)
+    ids.where("not is_valid").select("table_name", F.col("spelling").alias("tax_id")).write.mode("overwrite").parquet(
+        rejects or run_folder(spark, "company-rejects")
+    )
+    return cm.company_master(sources, ids, as_date(as_of))
+
+
 # ---------------------------------------------------------------------------------------
 # Company groups
 
@@ -607,6 +621,25 @@ def backfill_footprint_days(
     return hi.stored_day_counts(spark, location, stored)
 
 
+def late_footprint_corrections(
+    spark: SparkSession, base: str | Sources, target: str | None = None, as_of: DateLike = None
+) -> DataFrame:
+    """Publish the run date's footprint as it was known that day, replace it with the one that
+    counts the inventory and contract rows that landed later, and return the rows that this
+    added and removed.
+
+    Both footprints and their differences are stored before the day is replaced, so a run that
+    was stopped can start again from the sources."""
+    day, location, work = as_date(as_of), target or run_folder(spark, "footprint"), run_folder(spark, "corrections")
+    known, late = hi.sources_before_and_after_late_rows(_src(spark, base), day)
+    daily_fiber_footprint(spark, late, day).write.parquet(f"{work}/corrected")
+    corrected = spark.read.parquet(f"{work}/corrected")
+    pub.write_daily_snapshot(daily_fiber_footprint(spark, known, day), location, day)
+    hi.changed_rows(pub.read_day(spark, location, day), corrected).write.parquet(f"{work}/changes")
+    pub.write_daily_snapshot(corrected, location, day)
+    return spark.read.parquet(f"{work}/changes")
+
+
 # ---------------------------------------------------------------------------------------
 # Segment prediction
 

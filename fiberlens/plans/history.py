@@ -11,9 +11,11 @@ from pyspark.sql.window import Window
 
 from fiberlens.functions.keys import lenient_int
 from fiberlens.operators.relational import collect_sets, filter_valid
+from fiberlens.plans.footprint import DAILY_FIBER_FOOTPRINT_SQL
 from fiberlens.plans.oracle import sql_int, sql_set
 from fiberlens.plans.publish import day_path, read_day
 from fiberlens.rules import run_month
+from fiberlens.sources.snapshots import latest_snapshot, newest_value_column
 from fiberlens.sources.tables import Sources
 
 #: Sources of one month each: column with the month, and whether the day's own month counts
@@ -86,6 +88,29 @@ def sources_as_of(sources: Sources, day: dt.date) -> Sources | None:
     return Sources(sources.spark, sources.base, sources.fmt, sources.formats, sources.paths, {**sources.read(), **frames})
 
 
+def sources_before_and_after_late_rows(sources: Sources, day: dt.date) -> tuple[Sources, Sources]:
+    """The sources as they were at the end of ``day`` (UTC), and with the rows that landed later
+    for the same inventory snapshot and contract period."""
+    end = F.lit(dt.datetime.combine(day + dt.timedelta(1), dt.time(), dt.timezone.utc))
+    before, after = {}, {}
+    for name, column in (("terminations", "snapshot_date"), ("line_products", "period")):
+        landed = sources[name].where(F.col("loaded_at") < end)
+        before[name] = latest_snapshot(landed, column)
+        after[name] = sources[name].where(F.col(column) == newest_value_column(landed, column))
+    return tuple(
+        Sources(sources.spark, sources.base, sources.fmt, sources.formats, sources.paths, {**sources.read(), **frames})
+        for frames in (before, after)
+    )
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct rows that only one of two tables has, with ``change`` 'removed' or 'added'.
+    NULLs are equal to each other."""
+    rows = before.withColumn("change", F.lit("removed")).unionByName(after.withColumn("change", F.lit("added")))
+    found = rows.groupBy(before.columns).agg(F.min("change").alias("change"), F.max("change").alias("other"))
+    return found.where(F.col("change") == F.col("other")).select("change", *before.columns)
+
+
 def stored_day_counts(spark: SparkSession, base: str, days: dict[dt.date, bool]) -> DataFrame:
     """Per day: run_date and the stored rows, companies and lines; NULL for days that aren't
     stored (False in ``days``)."""
@@ -133,3 +158,24 @@ SELECT l.snapshot_date, l.line_id, c.period, c.contracted_products, c.contracted
 FROM l LEFT JOIN c ON c.service_id = l.line_id AND c.period < date_trunc('month', l.snapshot_date)
 QUALIFY row_number() OVER (PARTITION BY l.snapshot_date, l.line_id ORDER BY c.period DESC NULLS LAST) = 1
 """
+
+
+def _sql_late_rows(late: bool) -> str:
+    """The footprint over the rows landed by the run date, with or without later ones."""
+    tables = ", ".join(
+        f"""{name} AS (
+  SELECT * FROM main.{name} WHERE {"true" if late else landed}
+    AND {column} = (SELECT max({column}) FROM main.{name} WHERE {landed})
+)"""
+        for landed in ["loaded_at < TIMESTAMPTZ '2024-06-16 00:00:00+00'"]
+        for name, column in (("terminations", "snapshot_date"), ("line_products", "period"))
+    )
+    return f"SELECT * FROM (WITH {tables} SELECT * FROM ({DAILY_FIBER_FOOTPRINT_SQL}))"
+
+
+LATE_FOOTPRINT_CORRECTIONS_SQL = f"""
+WITH published AS ({_sql_late_rows(False)}), corrected AS ({_sql_late_rows(True)})
+SELECT 'added' AS change, * FROM (SELECT * FROM corrected EXCEPT SELECT * FROM published)
+UNION ALL
+SELECT 'removed', * FROM (SELECT * FROM published EXCEPT SELECT * FROM corrected)
+"""

@@ -282,7 +282,7 @@ f AS (
 SELECT * FROM f WHERE bad_columns <> ''
 """
 
-_CHECK_SUM = " + ".join(
+TAX_ID_CHECK_SUM = " + ".join(
     f"coalesce(TRY_CAST(substr(reverse(body), {i + 1}, 1) AS INTEGER), 0) * {2 + i % 6}" for i in range(9)
 )
 
@@ -298,7 +298,7 @@ c AS (
          substr(tax_id, 1, length(tax_id) - 1) AS body, substr(tax_id, length(tax_id), 1) AS last
   FROM ids
 ),
-r AS (SELECT *, 11 - ({_CHECK_SUM}) % 11 AS r FROM c)
+r AS (SELECT *, 11 - ({TAX_ID_CHECK_SUM}) % 11 AS r FROM c)
 SELECT table_name, tax_id, CASE WHEN NOT well_formed THEN 'format' ELSE 'check' END AS reason
 FROM r
 WHERE NOT well_formed
