@@ -15,6 +15,7 @@ from fiberlens.plans.oracle import NEWEST_PRODUCTS_PERIOD, RUN_MONTH, sql_int
 from fiberlens.plans.quality import TAX_ID_CHECK_SUM
 from fiberlens.rules import run_month
 from fiberlens.sources.tables import Sources
+from fiberlens.workspace import checkpoint_root
 
 #: Sources of company ids, and their columns.
 ID_COLUMNS = {
@@ -25,15 +26,15 @@ ID_COLUMNS = {
 
 def stored_ids(sources: Sources) -> DataFrame:
     """Each distinct id of each source (table_name, spelling), its clean form tax_id, and
-    whether that is a valid tax id."""
+    whether that is a valid tax id. They are checkpointed, so that ids are cleaned and checked
+    once, whatever is filtered by them."""
+    checkpoint_root(sources.spark)
     parts = [
         sources[name].select(F.lit(name).alias("table_name"), F.col(column).alias("spelling")).where("spelling is not null").distinct()
         for name, column in ID_COLUMNS.items()
     ]
-    tax_id = clean_tax_id("spelling")
-    return reduce(DataFrame.unionByName, parts).select(
-        "*", tax_id.alias("tax_id"), (tax_id.isNotNull() & tax_id_problem(tax_id).isNull()).alias("is_valid")
-    )
+    cleaned = reduce(DataFrame.unionByName, parts).withColumn("tax_id", clean_tax_id("spelling"))
+    return cleaned.withColumn("is_valid", F.isnotnull("tax_id") & tax_id_problem("tax_id").isNull()).checkpoint()
 
 
 def company_master(sources: Sources, ids: DataFrame, as_of: dt.date) -> DataFrame:

@@ -173,3 +173,44 @@ def test_few_companies_have_a_score(spark):
     one = table(spark, "product_holdings", [{"tax_id": "1", "n_tv": 2, "period": MAY}])
     assert [tuple(r) for r in propensity.fiber_propensity(one).collect()] == [("0000000001", 0, 0.5)]
     assert propensity.fiber_propensity(one.limit(0)).count() == 0
+
+
+def test_one_record_for_each_company_however_spelt(spark, scratch_dir):
+    # Made-up ids: 12345678-5 has a right check character, 12345678-4 and 'none' don't.
+    rows = {
+        "premises_register": [
+            {"tax_id": "12.345.678-5", "address_id": "1", "unit_id": "2"}, {"tax_id": "0123456785", "address_id": "01", "unit_id": "2.0"},
+            {"tax_id": "123456785", "address_id": "1"}, {"tax_id": "12345678-4", "address_id": "1", "unit_id": "2"}, {"tax_id": None, "address_id": "9"},
+        ],
+        "sales_portfolio": [{"tax_id": "12345678 5", "account_executive": e} for e in (None, "Ben", "Ana")],
+        "product_holdings": [{"tax_id": "none"}, {"tax_id": "000"}],
+        "company_segments": [{"tax_id10": "0123456785", "segment": s, "month": m} for s, m in (("MICRO", dt.date(2024, 6, 1)), ("GRANDE", dt.date(2024, 5, 1)))],
+        "legal_names": [{"tax_id10": "0000000019", "legal_name": "Uno"}],
+        "line_products": [
+            {"service_id": s, "holder_tax_id": "12.345.678-5", "is_valid": v, "period": p}
+            for s, v, p in (("a", 1, MAY), ("a", 1, MAY), ("b", 0, MAY), ("c", 1, dt.date(2024, 4, 30)))
+        ],
+    }
+    sources = Sources(spark, "", frames={name: table(spark, name, r) for name, r in rows.items()})
+    found = sorted(tuple(r) for r in jobs.company_master(spark, sources, f"{scratch_dir}/rejects").collect())
+    assert found == [("123456785", 4, 1, 1, None, "MICRO", "Ana"), ("19", 1, 0, 0, "Uno", None, None)]
+    rejects = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/rejects").collect()}
+    assert rejects == {("premises_register", "12345678-4"), ("product_holdings", "none"), ("product_holdings", "000")}
+
+
+def test_late_rows_correct_the_published_day(spark, scratch_dir):
+    sources = Sources(spark, os.path.join(data_root(), "sf0.001"))
+    day, target = dt.date(2024, 6, 15), f"{scratch_dir}/footprint"
+    other = publish.write_daily_snapshot(spark.range(3), target, JUNE)
+    for name, then in zip(("before", "after"), history.sources_before_and_after_late_rows(sources, day), strict=True):
+        jobs.daily_fiber_footprint(spark, then, day).write.parquet(f"{scratch_dir}/{name}")
+    before, after = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("before", "after"))
+    for _ in range(2):  # a second run changes nothing
+        changes = jobs.late_footprint_corrections(spark, sources, target, day)
+        removed, added = (changes.where(F.col("change") == c).drop("change") for c in ("removed", "added"))
+        assert not removed.isEmpty() and not added.isEmpty()
+        stored = publish.read_day(spark, target, day)
+        assert stored.exceptAll(after).isEmpty() and after.exceptAll(stored).isEmpty()
+        corrected = before.exceptAll(removed).unionByName(added)
+        assert corrected.exceptAll(stored).isEmpty() and stored.exceptAll(corrected).isEmpty()
+    assert spark.read.parquet(other).count() == 3
