@@ -42,8 +42,20 @@ def test_components_match_union_find(spark):
     edges += [("z0001", "z0001"), ("z0002", "z0002")]
     edges += [(f"r{rng.randrange(200):04d}", f"r{rng.randrange(200):04d}") for _ in range(150)]
     df = spark.createDataFrame(edges, "src string, dst string")
-    got = {r.node: r.component for r in connected_components(df).collect()}
-    assert got == _union_find(edges)
+    want = _union_find(edges)
+    assert {r.node: r.component for r in connected_components(df).collect()} == want
+    # With the star's centre and others dealt over several partitions.
+    assert {r.node: r.component for r in connected_components(df, hub_edges=3).collect()} == want
+
+
+def test_components_of_shuffled_chain_and_odd_rows(spark):
+    rng = random.Random(8)
+    ids = rng.sample(range(-500, 500), 300)
+    edges = [*zip(ids, ids[1:], strict=False), (2000, 2000), (3000, 3001), (3000, 3001), (None, 5000), (5001, None)]
+    df = spark.createDataFrame(edges, "a long, b long")
+    got = {r.node: r.component for r in connected_components(df, "a", "b").collect()}
+    assert got == dict.fromkeys(ids, min(ids)) | {2000: 2000, 3000: 3000, 3001: 3000}
+    assert connected_components(df.limit(0), "a", "b").count() == 0
 
 
 def _exact(sql, folder):
