@@ -29,7 +29,7 @@ from fiberlens.workspace import run_folder
 #: Longest code, and tokens between stored positions.
 CODE_BITS, BLOCK_TOKENS = 20, 256
 #: Bytes that a Python worker uses to remember the ids of words, about.
-REMEMBERED_BYTES = 100_000_000
+REMEMBERED_BYTES = 40_000_000
 #: Name of the default tokenizer in the folder TOKENIZER_DIR, and the id that ends a document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 
