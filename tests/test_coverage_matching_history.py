@@ -113,6 +113,13 @@ def test_similar_names_equal_all_pairs(spark, similarity):
     assert len(found) == len(expected) and {(r.name_a, r.name_b): (r.similarity, r.n_companies) for r in found} == expected
 
 
+def test_no_names_are_broadcast(spark):
+    rows = [(str(n), f"COMPANY {n % 7}") for n in range(20)]
+    found = matching.similar_company_names(spark.createDataFrame(rows, "tax_id10 string, legal_name string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_gap_ends_a_validity_period(spark):
     days = [dt.date(2024, 1, d) for d in (1, 5, 6, 20)]
     seen = [("L", days[0]), ("L", days[1]), ("L", days[1]), ("L", days[3]), ("M", days[2]), ("", days[2])]
