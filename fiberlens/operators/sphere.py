@@ -3,7 +3,7 @@
 Places are points of a unit ball's surface, and the space around it is a pyramid of cubic
 cells, each level splitting a cell into 4 x 4 x 4. A search goes down the pyramid: of the
 cells under those still in question, it keeps the ones that can hold something nearer than
-the nearest point known so far, which each cell names one candidate for. So every place
+the nearest target known so far, which each cell names one candidate for. So every place
 looks at a few cells per level, however far away or crowded the targets are, and there is no
 seam at the poles or the date line.
 """
@@ -32,14 +32,15 @@ def _on_unit_ball(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
 
 
-def _number(axis: Column, level: int) -> Column:
-    """A cell's number on one axis, from 0."""
-    return F.least(F.floor((axis + 1) / 2 * 4**level), F.lit(4**level - 1)).cast("long")
+def _cell(numbers: list[Column], level: int) -> Column:
+    """A cell's only number, from those it has on the axes."""
+    x, y, z = numbers
+    return (x * 4**level + y) * 4**level + z
 
 
-def _cell(level: int, prefix: str = "") -> Column:
-    x, y, z = (_number(F.col(prefix + a), level) for a in _AXES)
-    return (x * 4**level + y) * 4**level + z
+def _numbers(cell: Column, level: int, above: int = 0) -> list[Column]:
+    """Numbers on the axes, from 0, of the cell that lies so many levels above this one."""
+    return [F.shiftright(cell, 2 * (level * k + above)).bitwiseAND(4 ** (level - above) - 1) for k in (2, 1, 0)]
 
 
 def great_circle_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
@@ -57,32 +58,38 @@ def nearest_targets(places: DataFrame, targets: DataFrame) -> DataFrame:
     folder = run_folder(spark, "nearest")
     # Of targets at one place only the smallest can be the answer.
     distinct = targets.groupBy("latitude", "longitude").agg(F.min("target").alias("target"))
-    _on_unit_ball(distinct).write.parquet(f"{folder}/targets")
+    numbers = [F.least(F.floor((F.col(a) + 1) / 2 * 4**LEVELS), F.lit(4**LEVELS - 1)).cast("long") for a in _AXES]
+    _on_unit_ball(distinct).select("latitude", "longitude", "target", _cell(numbers, LEVELS).alias("cell")).write.parquet(f"{folder}/targets")
     distinct = spark.read.parquet(f"{folder}/targets")
-    cells = distinct.select(
-        F.explode(F.array(*(F.struct(F.lit(n).alias("level"), _cell(n).alias("cell"), _cell(n - 1).alias("parent")) for n in range(1, LEVELS + 1)))).alias("c"),
-        F.struct(*_AXES).alias("point"),
-    )
-    cells.groupBy("c.level", "c.cell", "c.parent").agg(F.min("point").alias("point")).write.partitionBy("level").parquet(f"{folder}/cells")
-    cells = spark.read.schema("cell long, parent long, point struct<x:double,y:double,z:double>, level int").parquet(f"{folder}/cells")
-
-    own = ("latitude", "longitude", *_AXES)
-    left = _on_unit_ball(places.select("latitude", "longitude").distinct()).select(*own, F.lit(0).cast("long").alias("cell"))
+    # Each cell names one of its smallest cells that hold a target.
+    above = (F.struct(F.lit(n).alias("level"), _cell(_numbers(F.col("cell"), LEVELS, LEVELS - n), n).alias("cell")) for n in range(1, LEVELS + 1))
+    cells = distinct.select("cell").distinct().select(F.col("cell").alias("known"), F.explode(F.array(*above)).alias("c"))
+    cells.groupBy("c.level", "c.cell").agg(F.min("known").alias("known")).write.partitionBy("level").parquet(f"{folder}/cells")
+    cells = spark.read.schema("cell long, known long, level int").parquet(f"{folder}/cells")
+
+    # Places travel without x, y and z, which follow from the rest.
+    own, smallest = ("latitude", "longitude"), 2 / 4**LEVELS
+    left = places.select(*own).distinct().withColumn("cell", F.lit(0).cast("long"))
     for level in range(1, LEVELS + 1):
-        below = cells.where(F.col("level") == level).select(F.col("parent").alias("in_cell"), F.col("cell").alias("below"), "point")
+        below = cells.where(F.col("level") == level).select(
+            _cell(_numbers(F.col("cell"), level, 1), level - 1).alias("in_cell"), F.col("cell").alias("below"), "known"
+        )
         if level <= SMALL_LEVEL:
             below = F.broadcast(below)
-        met = left.join(below, F.col("cell") == F.col("in_cell"))
-        numbers = [F.floor(F.col("below") / 4 ** (2 * level)), F.floor(F.col("below") / 4**level) % 4**level, F.col("below") % 4**level]
+        met = _on_unit_ball(left.join(below, F.col("cell") == F.col("in_cell")))
         size = 2 / 4**level
-        outside = [F.greatest(n * size - 1 - F.col(a), F.col(a) - ((n + 1) * size - 1), F.lit(0.0)) for n, a in zip(numbers, _AXES, strict=True)]
+        outside = [
+            F.greatest(n * size - 1 - F.col(a), F.col(a) - ((n + 1) * size - 1), F.lit(0.0))
+            for n, a in zip(_numbers(F.col("below"), level), _AXES, strict=True)
+        ]
         least = sum((d * d for d in outside), F.lit(0.0))
-        known = sum((F.pow(F.col("point")[a] - F.col(a), 2) for a in _AXES), F.lit(0.0))
-        nearest = F.min(known).over(Window.partitionBy("latitude", "longitude"))
-        left = met.select(*own, F.col("below").alias("cell"), least.alias("least"), nearest.alias("nearest")).where(
-            F.col("least") <= F.col("nearest") * (1 + 1e-9) + _SLACK
-        ).select(*own, "cell")
-    last = distinct.select(_cell(LEVELS).alias("in_cell"), F.struct("latitude", "longitude").alias("at"), "target")
+        # The target in the known cell is no farther than its middle and half its diagonal.
+        middle = sum((F.pow((n + 0.5) * smallest - 1 - F.col(a), 2) for n, a in zip(_numbers(F.col("known"), LEVELS), _AXES, strict=True)), F.lit(0.0))
+        most = F.pow(F.sqrt(middle) + 3**0.5 / 2 * smallest, 2)
+        bounds = met.select(*own, F.col("below").alias("cell"), least.alias("least"), most.alias("most"))
+        nearest = F.min("most").over(Window.partitionBy(*own))
+        left = bounds.withColumn("nearest", nearest).where(F.col("least") <= F.col("nearest") * (1 + 1e-9) + _SLACK).select(*own, "cell")
+    last = distinct.select(F.col("cell").alias("in_cell"), F.struct("latitude", "longitude").alias("at"), "target")
     met = left.join(last, F.col("cell") == F.col("in_cell"))
     distance = great_circle_m(F.col("latitude"), F.col("longitude"), F.col("at.latitude"), F.col("at.longitude"))
     best = F.min(F.struct(distance.alias("distance_m"), "target"))

@@ -8,10 +8,18 @@ import os
 from collections import Counter
 
 import duckdb
+import pytest
 
 from fiberlens.sources.tables import SOURCE_COLUMNS
 
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

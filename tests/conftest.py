@@ -12,14 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from compare import duck_for
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from compare import data_root, duck_for
 
 
 @pytest.fixture(scope="session")

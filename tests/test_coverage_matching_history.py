@@ -6,11 +6,12 @@ import datetime as dt
 import math
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from fiberlens import jobs
 from fiberlens.functions.text import clean_tax_id, fold_name
 from fiberlens.operators import sphere
@@ -46,6 +47,14 @@ def test_nearest_on_the_globe(spark):
         assert row.target != 7 and abs(min(metres(place, t) for t in at) - best) < 1e-3
 
 
+def test_places_are_shuffled_without_what_follows_from_them(spark):
+    places = spark.createDataFrame([(1.0, 2.0)], "latitude double, longitude double")
+    near = sphere.nearest_targets(places, places.withColumn("target", F.lit(1)))
+    plan = near._jdf.queryExecution().explainString(near._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and not any(re.search(r"\b[xyz]#", columns) for columns in shuffled)
+
+
 def test_no_port_anywhere(spark):
     inventory = [{"snapshot_date": JUNE, "address_id": "1", "unit_id": "0", "line_id": "L", "latitude": "-33.1", "longitude": "-70.2"}]
     found = coverage.nearest_free_port(
