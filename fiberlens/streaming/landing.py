@@ -53,12 +53,15 @@ LINE_PRODUCTS_SCHEMA = StructType(
 
 
 def read_landing(
-    spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None, bytes_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files landing in ``path``, oldest first."""
+    """Stream the Parquet files landing in ``path``, oldest first, in micro-batches of a number
+    of files or of bytes. With bytes, many small files make few batches."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.parquet(path)
 
 

@@ -52,6 +52,13 @@ def _stage(spark, folder):
         time.sleep(0.05)
 
 
+def test_small_files_share_a_batch(spark, scratch_dir):
+    _stage(spark, f"{scratch_dir}/landing")
+    stream = read_landing(spark, f"{scratch_dir}/landing", TERMINATIONS_SCHEMA, bytes_per_trigger=2**20)
+    run_until_caught_up(sj.ingest_inventory(stream, f"{scratch_dir}/table", f"{scratch_dir}/checkpoint"))
+    assert [r[0] for r in spark.read.parquet(f"{scratch_dir}/table").select("batch_id").distinct().collect()] == [0]
+
+
 def test_ingest_keeps_earliest_copy_and_resumes(spark, scratch_dir):
     _stage(spark, f"{scratch_dir}/landing")
     stream = read_landing(spark, f"{scratch_dir}/landing", TERMINATIONS_SCHEMA, files_per_trigger=1)
