@@ -17,6 +17,7 @@ from fiberlens.plans.publish import day_path, read_day
 from fiberlens.rules import run_month
 from fiberlens.sources.snapshots import latest_snapshot, newest_value_column
 from fiberlens.sources.tables import Sources
+from fiberlens.workspace import checkpoint_root
 
 #: Sources of one month each: column with the month, and whether the day's own month counts
 #: or the newest one before it.
@@ -25,6 +26,9 @@ MONTHLY_SOURCES = {
     "rival_presence": ("month", True), "company_segments": ("month", True),
 }
 
+#: Up to so many changed rows are found by broadcasting their digests, about 40 MB.
+MOST_BROADCAST_DIGESTS = 1_000_000
+
 
 def line_validity_periods(terminations: DataFrame) -> DataFrame:
     """From when to when each line was at which premises: a row for each unbroken run of
@@ -105,10 +109,19 @@ def sources_before_and_after_late_rows(sources: Sources, day: dt.date) -> tuple[
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Distinct rows that only one of two tables has, with ``change`` 'removed' or 'added'.
-    NULLs are equal to each other."""
-    rows = before.withColumn("change", F.lit("removed")).unionByName(after.withColumn("change", F.lit("added")))
-    found = rows.groupBy(before.columns).agg(F.min("change").alias("change"), F.max("change").alias("other"))
-    return found.where(F.col("change") == F.col("other")).select("change", *before.columns)
+    NULLs are equal to each other.
+
+    Tables are compared by 128-bit digests of their rows, so that rows that both have aren't
+    shuffled. Both tables are read twice."""
+    checkpoint_root(before.sparkSession)
+    columns = [F.col(c) for c in before.columns]
+    # A hash passes over NULLs, so it also takes in where they are.
+    digest = {f"__digest_{k}": F.xxhash64(F.lit(k), *columns, *(c.isNull() for c in columns)) for k in range(2)}
+    rows = before.withColumn("change", F.lit("removed")).unionByName(after.withColumn("change", F.lit("added"))).withColumns(digest)
+    sides = rows.groupBy(*digest).agg(F.min("change").alias("change"), F.max("change").alias("other"))
+    changed = sides.where(F.col("change") == F.col("other")).select(*digest).checkpoint()
+    few = changed.count() <= MOST_BROADCAST_DIGESTS
+    return rows.join(changed.hint("broadcast" if few else "merge"), list(digest), "left_semi").select("change", *before.columns).distinct()
 
 
 def stored_day_counts(spark: SparkSession, base: str, days: dict[dt.date, bool]) -> DataFrame:

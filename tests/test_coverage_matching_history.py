@@ -214,6 +214,15 @@ def test_one_record_for_each_company_however_spelt(spark, scratch_dir):
     assert rejects == {("premises_register", "12345678-4"), ("product_holdings", "none"), ("product_holdings", "000")}
 
 
+def test_changed_rows_tell_columns_and_nulls_apart(spark):
+    before = spark.createDataFrame([("a", None), (None, "a"), ("a", "b"), ("a", "b"), (None, None)], "p string, q string")
+    after = spark.createDataFrame([("a", None), ("b", "a"), ("b", "a"), (None, None), ("", None)], "p string, q string")
+    changes = history.changed_rows(before, after)
+    assert sorted(map(tuple, changes.collect()), key=str) == [("added", "", None), ("added", "b", "a"), ("removed", "a", "b"), ("removed", None, "a")]
+    # Only rows that changed are shuffled whole.
+    assert "LeftSemi" in changes._jdf.queryExecution().executedPlan().toString()
+
+
 def test_late_rows_correct_the_published_day(spark, scratch_dir):
     sources = Sources(spark, os.path.join(data_root(), "sf0.001"))
     day, target = dt.date(2024, 6, 15), f"{scratch_dir}/footprint"
