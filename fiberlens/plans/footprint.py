@@ -9,8 +9,8 @@ Plan shape, chosen for large inputs:
 * The deduplicated inventory meets the company side in one inner join on the
   premises pair. That join is also the register check: a premises with a company in a
   targeted segment is registered, so no separate semi-join is needed.
-* Only then are the line, address and project lookups added, to the already reduced
-  rows.
+* Rivals are joined to the register's three columns, since they belong to an address.
+* Only then are the line and project lookups added, to the already reduced rows.
 * Exact copies are removed from each lookup before it is joined (conflicting rows are
   kept). Inventory survivors are unique and every output column comes from one of the
   joined rows, so the joined rows are already distinct: no distinct over the wide
@@ -243,12 +243,12 @@ def fiber_footprint(
     companies = join_legal_name(segments.distinct(), company_names(legal_names))
     companies = join_sales_portfolio(companies, sales_owners(sales_portfolio).distinct())
     companies = join_holdings(companies, holdings_by_company(product_holdings).distinct())
-    companies = join_segment(premises_companies(premises_register), companies, how="inner")
-    companies = companies.withColumn(_REGISTERED, F.lit(1))
+    # Rivals belong to an address, so they join the register's few columns, not the wide rows.
+    registered = join_competitors(premises_companies(premises_register), competitor_coverage(rival_presence, as_of))
+    companies = join_segment(registered, companies, how="inner").withColumn(_REGISTERED, F.lit(1))
 
     rows = join_premises_companies(network_inventory(terminations, rules), companies, how="inner")
     rows = join_subscriptions(rows, contracted_services(line_products))
-    rows = join_competitors(rows, competitor_coverage(rival_presence, as_of))
     rows = join_rollout(rows, rollout_projects(build_projects).distinct())
 
     derived = {
