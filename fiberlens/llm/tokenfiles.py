@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 from collections.abc import Iterator
 from functools import cache
@@ -30,6 +31,8 @@ from fiberlens.workspace import run_folder
 CODE_BITS, BLOCK_TOKENS = 20, 256
 #: Bytes that a Python worker uses to remember the ids of words, about.
 REMEMBERED_BYTES = 40_000_000
+#: Bytes of text in a stored row, about: distinct words are looked up once for each.
+ROW_BYTES = 1 << 20
 #: Name of the default tokenizer in the folder TOKENIZER_DIR, and the id that ends a document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 
@@ -49,34 +52,51 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
+def _marked(characters: str) -> np.ndarray:
+    """For every byte, whether it is one of these ASCII characters."""
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
+#: Bytes that part stretches of text (class 0); letters, and the marks that may follow a word.
+_STRETCHES = np.where(_marked(" \n"), 0, 1).astype(np.uint8)
+_LETTERS, _CAPITALS, _MARKS = _marked(string.ascii_letters), _marked(string.ascii_uppercase), _marked(".,;:!?")
+
+
 class _Known(dict):
-    """Ids of each stretch of text between spaces, as bytes; found when first asked for.
+    """Ids of stretches of text between spaces, as bytes; found when first asked for.
 
     The tokenizer lower-cases, drops white space, splits letters from other characters and
-    never joins what it separates. A stretch that is one Latin word, with a mark after it
+    never joins what it separates. A stretch that is one Latin word, with marks after it
     or not, therefore goes straight to its merge rules; anything else takes the whole way.
+    Only what the tokenizer encoded is remembered, so a word is kept once for all its forms.
     """
 
-    WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+    WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merged = self.tokenizer.model.tokenize
         self.letters = _byte_letters()
+        self.older: dict[str, bytes] = {}
         self.bytes = 0
 
     def __missing__(self, stretch: str) -> bytes:
-        word = self.WORD.fullmatch(stretch)
-        if word and word[2]:
-            ids = self[word[1]] + self[word[2]]
-        elif word:
-            lowered = stretch.lower()
-            spelt = lowered if lowered.isascii() else "".join(map(self.letters.__getitem__, lowered.encode()))
-            ids = _as_bytes([token.id for token in self.tokenizer.model.tokenize(spelt)])
-        else:
-            ids = self.whole(stretch)
+        ids = self.older.get(stretch)
+        if ids is None:
+            if stretch.isascii() and stretch.isalpha() and stretch.islower():
+                spelt = stretch
+            elif not (word := self.WORD.fullmatch(stretch)):
+                spelt = None
+            elif word[2]:
+                return self[word[1]] + self[word[2]]
+            elif (lowered := stretch.lower()) != stretch:
+                return self[lowered]
+            else:
+                spelt = "".join(map(self.letters.__getitem__, stretch.encode()))
+            ids = self.whole(stretch) if spelt is None else _as_bytes([token.id for token in self.merged(spelt)])
         self[stretch] = ids
         self.bytes += 200 + 2 * len(stretch) + len(ids)
         return ids
@@ -84,6 +104,14 @@ class _Known(dict):
     def whole(self, text: str) -> bytes:
         return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def forget(self) -> None:
+        """When half of REMEMBERED_BYTES is full, it becomes the older half, and what was in
+        that goes. Words in use move back from it when asked for, so they stay known."""
+        if self.bytes > REMEMBERED_BYTES // 2:
+            self.older = dict(self)
+            self.clear()
+            self.bytes = 0
+
 
 class _Encoder:
     """Ids of whole texts."""
@@ -92,14 +120,43 @@ class _Encoder:
         self.known = _Known(path)
 
     def ids(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, each text's followed by ``end_id``, and their number for each text."""
-        known, end, out = self.known.__getitem__, np.array([end_id], "<u4").tobytes(), []
-        for text in texts:
-            if self.known.bytes > REMEMBERED_BYTES:
-                self.known.clear()
-                self.known.bytes = 0
-            out.append(b"".join(map(known, text.replace("\n", " ").split(" "))) + end)
-        return np.frombuffer(b"".join(out), "<u4"), np.array([len(o) // 4 for o in out], np.int64)
+        """All ids, each text's followed by ``end_id``, and their number for each text.
+
+        Each distinct stretch is looked up once, and its ids are copied to all its places."""
+        self.known.forget()
+        stretches, first = _stretches(pa.array(texts, pa.large_string()))
+        coded = stretches.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)  # much faster than to_pylist
+        found = [*map(self.known.__getitem__, distinct), _as_bytes([end_id])]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = np.insert(coded.indices.to_numpy(), first[1:], len(found) - 1)
+        n = sizes[which]
+        ends = np.cumsum(n)
+        shift = (np.cumsum(sizes) - sizes)[which] - (ends - n)  # from a place in the result to that in ``found``
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(shift, n) + np.arange(n.sum())]
+        return ids, np.diff(ends[first[1:] + np.arange(len(texts))], prepend=0)
+
+
+def _lowered(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with small letters for A-Z. A capital before another character than ASCII
+    stays, as both may compose to one, and so do all where special tokens (<|...|>) may be."""
+    if b"<|" in data.tobytes():
+        return data
+    capital = _CAPITALS[data]
+    capital[:-1] &= data[1:] < 128
+    return data + 32 * capital.view(np.uint8)
+
+
+def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The stretches between spaces and line ends, in small letters, a mark after a plain letter
+    set apart; and the first one of each text, with one more entry that closes the last."""
+    words = textscan.scan(texts, _STRETCHES)
+    ends = np.cumsum(words.end - words.start)
+    marked = np.flatnonzero((words.end - words.start > 1) & _MARKS[words.data[words.end - 1]] & _LETTERS[words.data[words.end - 2]])
+    ends = np.insert(ends, marked, ends[marked] - 1)
+    offsets, data = np.concatenate([[0], ends]), _lowered(words.data)[_STRETCHES[words.data] > 0]
+    stretches = pa.Array.from_buffers(pa.large_string(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return stretches, words.first + np.searchsorted(marked, words.first)
 
 
 @cache
@@ -220,7 +277,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in batches:
-            for begin, texts in textscan.slices(batch["text"]):
+            for begin, texts in textscan.slices(batch["text"], ROW_BYTES):
                 ids, n = _encoder(tokenizer).ids(texts.to_pylist(), end_id)
                 if len(ids):
                     doc_ids = batch["doc_id"].slice(begin, len(texts)).to_pylist()

@@ -62,5 +62,27 @@ def test_words_match_the_tokenizer():
         assert ids[begin : end - 1].tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
 
 
+def test_words_in_use_stay_known(monkeypatch):
+    """A common word is encoded once, in all its forms, however many rare ones pass by."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokenfiles.TOKENIZER)
+    encoder, tokenizer, as_bytes, made = tokenfiles._Encoder(path), Tokenizer.from_file(path), tokenfiles._as_bytes, []
+    monkeypatch.setattr(tokenfiles, "REMEMBERED_BYTES", 20_000)
+    monkeypatch.setattr(tokenfiles, "_as_bytes", lambda ids: made.append(list(ids)) or as_bytes(ids))
+    rng = random.Random(6)
+    for _ in range(50):
+        text = " ".join(["Fibre", "fibre,", *("".join(rng.choices("abcdefgh", k=9)) for _ in range(20)), "FIBRE%%"])
+        ids, _ = encoder.ids([text], 2)
+        assert ids[:-1].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert made.count(tokenizer.encode("fibre", add_special_tokens=False).ids) == 1
+
+
+@pytest.mark.parametrize("text", ["H\u0331 A\u030a. Ab", "<|EndOfText|> Ab", "<|endoftext|>Ab, AB", "Don'T, 'S. x'.", "", " \n"])
+def test_capitals(text):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokenfiles.TOKENIZER)
+    ids, n = tokenfiles._Encoder(path).ids(["A", text, "b."], 2)
+    expected = [[*Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, 2] for t in ("A", text, "b.")]
+    assert ids.tolist() == sum(expected, []) and n.tolist() == [*map(len, expected)]
+
+
 def test_empty_table(spark):
     assert tokenfiles.tokens_of(spark.createDataFrame([], "doc_id long, text string")).count() == 0
